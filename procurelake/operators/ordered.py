@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelake.session import write_stage
+
 # Ordinals per chunk. A task then sorts and scans at most this many records of one file
 # for the ordered windows, whatever the size of the file.
 DEFAULT_CHUNK_ROWS = 1 << 18
@@ -45,6 +47,8 @@ def fill_down_groups(
     group_col: str | None = None,
     dedupe: bool = True,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    chunk_col: str | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Split each file into record groups and fill values down within a group.
 
@@ -57,15 +61,25 @@ def fill_down_groups(
     identical, so which copy survives does not matter. ``group_col``, when given, receives
     the 0-based group number within the file.
 
+    ``chunk_col`` names a column already holding :func:`chunk_of` of the ordinal; pass it
+    when the input is already ``repartition(file_col, chunk_col)``-ed, so the expensive
+    per-record work above runs after that shuffle and no second shuffle is needed.
+
     Plan: one shuffle of the records by ``(file, chunk)`` and one sort by ordinal; the
     de-duplication, the group count and all fills are windows over that same ordering.
+    With ``materialize`` the windowed records are written once as a Parquet table in the
+    session's checkpoint folder, because several branches read them (the records passed
+    through, the few records continuing a group from an earlier chunk, and the per-chunk
+    summary); a lost executor then loses nothing. Only records of files spanning several
+    chunks take part in the summary and the join; all others pass straight through.
     """
     fill_cols = list(fill_cols)
-    tmp_chunk, tmp_seq = "_fd_chunk", "_fd_seq"
+    tmp_seq = "_fd_seq"
+    tmp_chunk = chunk_col or "_fd_chunk"
     within = Window.partitionBy(file_col, tmp_chunk).orderBy(order_col)
     running = within.rowsBetween(_UNBOUNDED, Window.currentRow)
 
-    out = df.withColumn(tmp_chunk, chunk_of(order_col, chunk_rows))
+    out = df if chunk_col else df.withColumn(tmp_chunk, chunk_of(order_col, chunk_rows))
     if dedupe:
         out = out.withColumn("_fd_prev", F.lag(order_col).over(within))
         out = out.where(F.col("_fd_prev").isNull() | (F.col("_fd_prev") != F.col(order_col)))
@@ -90,11 +104,16 @@ def fill_down_groups(
             for i in range(len(fill_cols))
         }
     ).drop(*tagged)
+    if materialize:
+        out = write_stage(out, "filled-records")
 
-    # One row per chunk: groups it opens and, for the last group in it, the value filled so
-    # far (the filled value on the chunk's last record).
+    # Only files spanning several chunks need anything from earlier chunks.
+    spanning = out.join(out.where(F.col(tmp_chunk) >= 1).select(file_col).distinct(), [file_col], "left_semi")
+
+    # One row per chunk of such files: groups it opens and, for the last group in it, the
+    # value filled so far (the filled value on the chunk's last record).
     local = [f"_fd_l_{i}" for i in range(len(fill_cols))]
-    summary = out.groupBy(file_col, tmp_chunk).agg(
+    summary = spanning.groupBy(file_col, tmp_chunk).agg(
         F.count(marker_col).alias("_fd_opened"),
         F.max_by(F.struct(*[F.col(c) for c in local]), F.col(order_col)).alias("_fd_tail"),
     )
@@ -111,25 +130,31 @@ def fill_down_groups(
     )
     # What the previous chunk hands over to the records of this chunk that continue its
     # last group (those before this chunk's first marker).
-    summary = summary.select(
+    carry = summary.select(
         file_col,
         tmp_chunk,
         "_fd_offset",
         *[F.lag(f"_fd_cum_{i}").over(per_file).alias(f"_fd_c_{i}") for i in range(len(fill_cols))],
     )
 
-    out = out.join(summary, [file_col, tmp_chunk], "inner")
+    later = F.col(tmp_chunk) >= F.lit(1)
+    needs = (later if group_col is not None else later & (F.col(tmp_seq) == F.lit(0)))
+    joined = out.where(needs).join(carry, [file_col, tmp_chunk], "left")
     continued = F.col(tmp_seq) == F.lit(0)
-    out = out.withColumns(
+    joined = joined.withColumns(
         {
             c: F.when(continued, F.coalesce(F.col(f"_fd_l_{i}"), F.col(f"_fd_c_{i}"))).otherwise(F.col(f"_fd_l_{i}"))
             for i, c in enumerate(fill_cols)
         }
     )
+    rest = out.where(~needs).withColumns({c: F.col(f"_fd_l_{i}") for i, c in enumerate(fill_cols)})
     if group_col is not None:
-        out = out.withColumn(group_col, F.col("_fd_offset") + F.col(tmp_seq))
-    helpers = [tmp_chunk, tmp_seq, "_fd_offset"] + local + [f"_fd_c_{i}" for i in range(len(fill_cols))]
-    return out.drop(*helpers)
+        joined = joined.withColumn(group_col, F.col("_fd_offset") + F.col(tmp_seq))
+        rest = rest.withColumn(group_col, F.col(tmp_seq))
+    carried = [f"_fd_c_{i}" for i in range(len(fill_cols))]
+    helpers = [tmp_seq] + local + ([] if chunk_col else [tmp_chunk])
+    result = rest.drop(*helpers).unionByName(joined.drop(*helpers, "_fd_offset", *carried))
+    return result
 
 
 def number_within_keys(

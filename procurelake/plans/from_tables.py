@@ -12,13 +12,12 @@ folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from procurelake.plans import exports, jobs, marts, refine, reports
-from procurelake.session import checkpoint_dir
+from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.tables import export_files, export_rows, page_requests
 
 # Defaults of the published site.
@@ -28,20 +27,9 @@ SAMPLE_SEED = 42
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared working folder: ``spark.checkpoint.dir`` of the session.
-
-    A local session without one gets a fresh temporary folder (and it becomes the
-    checkpoint folder); a cluster session without one is an error, because a folder on
-    one machine is not visible to the executors.
-    """
-    found = checkpoint_dir(spark)
-    if found:
-        return found.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    made = tempfile.mkdtemp(prefix="procurelake-")
-    spark.sparkContext.setCheckpointDir(made)
-    return made
+    """The shared working folder: the session's checkpoint folder (see
+    :func:`procurelake.session.ensure_checkpoint_dir`)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:

@@ -95,6 +95,7 @@ REFINED_COLUMNS = [
 ]
 
 _RAW_TYPE = "_tipo_de_contrato_raw"
+_CHUNK = "_chunk"
 
 
 def clean_text_columns(raw: DataFrame, *, all_matches: bool = False) -> dict:
@@ -109,7 +110,7 @@ def clean_text_columns(raw: DataFrame, *, all_matches: bool = False) -> dict:
     }
 
 
-def clean_records(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
+def clean_records(raw: DataFrame, *, corrected: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean each raw record on its own, before any fill-down.
 
     Money stays exact (``decimal``) here; it becomes ``double`` only in outputs. With
@@ -121,6 +122,7 @@ def clean_records(raw: DataFrame, *, corrected: bool = False) -> DataFrame:
     cols = [
         F.col(FILE_COL),
         F.col(ORDINAL_COL),
+        *[F.col(c) for c in keep],
         F.col("tipo_de_publicacion"),
         F.col("estado"),
         text["adjudicador_raiz"].alias("adjudicador_raiz"),
@@ -155,7 +157,13 @@ def reconstruct_awards(
 
     No filter is applied; ``filename`` and ``row_number`` are kept. Money is ``decimal``.
     """
-    cleaned = clean_records(raw, corrected=corrected)
+    # Shuffle the raw records to their (file, chunk) first: the fill-down needs exactly
+    # that placement, and the per-record cleaning then runs spread over all tasks. The
+    # stage is CPU-bound (text cleaning and windows), so its width follows the session's
+    # shuffle partitions instead of being coalesced by bytes.
+    width = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunked = raw.withColumn(_CHUNK, chunk_of(ORDINAL_COL, chunk_rows)).repartition(width, FILE_COL, _CHUNK)
+    cleaned = clean_records(chunked, corrected=corrected, keep=(_CHUNK,))
     fill = FILLED_COLUMNS + ([_RAW_TYPE] if corrected else [])
     filled = fill_down_groups(
         cleaned,
@@ -165,17 +173,18 @@ def reconstruct_awards(
         fill_cols=fill,
         dedupe=True,
         chunk_rows=chunk_rows,
+        chunk_col=_CHUNK,
     )
     if corrected:
         filled = filled.withColumn("tipo_de_contrato", sentence_case(_RAW_TYPE)).drop(_RAW_TYPE)
 
     with_lots = number_within_keys(
-        filled.withColumn("_lot_chunk", chunk_of(ORDINAL_COL, chunk_rows)),
+        filled,
         LOT_KEYS,
-        split_cols=[FILE_COL, "_lot_chunk"],
+        split_cols=[FILE_COL, _CHUNK],
         order_col=ORDINAL_COL,
         out_col="lote",
-    ).drop("_lot_chunk")
+    ).drop(_CHUNK)
 
     mapped = map_contract_type("tipo_de_contrato")
     return with_lots.withColumns(

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions; the session time zone is
@@ -36,3 +39,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, making sure ``DataFrame.checkpoint`` can use it.
+
+    It is the shared folder the cluster names in ``spark.checkpoint.dir``. A local session
+    without one gets a fresh temporary folder; a cluster session without one is an error,
+    because a folder on one machine is not visible to the executors.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    made = tempfile.mkdtemp(prefix="procurelake-")
+    sc.setCheckpointDir(made)
+    return made
+
+
+def write_stage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder of the checkpoint folder and read it
+    back: the lineage is cut, the rows are computed once for every later reader, and a
+    lost executor loses none of them."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
