@@ -95,7 +95,19 @@ REFINED_COLUMNS = [
 ]
 
 _RAW_TYPE = "_tipo_de_contrato_raw"
-_CHUNK = "_chunk"
+# Schema of the award table.
+REFINED_SCHEMA = (
+    "tipo_de_publicacion string, estado string, adjudicador_raiz string, adjudicador string, "
+    "no_expediente string, referencia string, titulo_del_contrato string, "
+    "procedimiento_de_adjudicacion string, presupuesto_de_licitacion double, no_de_ofertas bigint, "
+    "resultado string, fecha_del_contrato date, nif_del_adjudicatario string, adjudicatario string, "
+    "importe_de_adjudicacion double, importe_de_las_modificaciones double, importe_de_las_prorrogas double, "
+    "importe_de_la_liquidacion double, importe_total double, lote bigint, tipo_de_contrato_normalized string, "
+    "tipo_de_contrato string, contract_id string"
+)
+
+# Chunk of a record's ordinal within its file (see procurelake.operators.ordered).
+CHUNK_COL = "_chunk"
 
 
 def clean_text_columns(raw: DataFrame, *, all_matches: bool = False) -> dict:
@@ -147,23 +159,23 @@ def clean_records(raw: DataFrame, *, corrected: bool = False, keep: tuple[str, .
     return out.withColumn("importe_total", total_amount(*AMOUNT_COLUMNS))
 
 
-def reconstruct_awards(
+def fill_records(
     raw: DataFrame,
     *,
     corrected: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
-    """Every distinct record as an award, after fill-down, lot numbering and recoding.
+    """Distinct records, cleaned and filled down within their file's contract groups.
 
-    No filter is applied; ``filename`` and ``row_number`` are kept. Money is ``decimal``.
+    Keeps ``filename``, ``row_number`` and the chunk column that lot numbering splits on.
     """
     # Shuffle the raw records to their (file, chunk) first: the fill-down needs exactly
     # that placement, and the per-record cleaning then runs spread over all tasks. The
     # stage is CPU-bound (text cleaning and windows), so its width follows the session's
     # shuffle partitions instead of being coalesced by bytes.
     width = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunked = raw.withColumn(_CHUNK, chunk_of(ORDINAL_COL, chunk_rows)).repartition(width, FILE_COL, _CHUNK)
-    cleaned = clean_records(chunked, corrected=corrected, keep=(_CHUNK,))
+    chunked = raw.withColumn(CHUNK_COL, chunk_of(ORDINAL_COL, chunk_rows)).repartition(width, FILE_COL, CHUNK_COL)
+    cleaned = clean_records(chunked, corrected=corrected, keep=(CHUNK_COL,))
     fill = FILLED_COLUMNS + ([_RAW_TYPE] if corrected else [])
     filled = fill_down_groups(
         cleaned,
@@ -173,19 +185,26 @@ def reconstruct_awards(
         fill_cols=fill,
         dedupe=True,
         chunk_rows=chunk_rows,
-        chunk_col=_CHUNK,
+        chunk_col=CHUNK_COL,
     )
     if corrected:
         filled = filled.withColumn("tipo_de_contrato", sentence_case(_RAW_TYPE)).drop(_RAW_TYPE)
+    return filled
+
 
+def finish_awards(filled: DataFrame) -> DataFrame:
+    """Number lots across files, recode contract types and derive the surrogate key.
+
+    Lots must see every record of a contract key, so ``filled`` must hold all records of
+    the keys it contains.
+    """
     with_lots = number_within_keys(
         filled,
         LOT_KEYS,
-        split_cols=[FILE_COL, _CHUNK],
+        split_cols=[FILE_COL, CHUNK_COL],
         order_col=ORDINAL_COL,
         out_col="lote",
-    ).drop(_CHUNK)
-
+    )
     mapped = map_contract_type("tipo_de_contrato")
     return with_lots.withColumns(
         {
@@ -196,7 +215,22 @@ def reconstruct_awards(
     )
 
 
-def _kept(min_date: str) -> F.Column:
+def reconstruct_awards(
+    raw: DataFrame,
+    *,
+    corrected: bool = False,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
+) -> DataFrame:
+    """Every distinct record as an award, after fill-down, lot numbering and recoding.
+
+    No filter is applied; ``filename`` and ``row_number`` are kept. Money is ``decimal``.
+    """
+    filled = fill_records(raw, corrected=corrected, chunk_rows=chunk_rows)
+    return finish_awards(filled).drop(CHUNK_COL)
+
+
+def kept(min_date: str = DEFAULT_MIN_DATE) -> F.Column:
+    """The awards refinement keeps: a non-zero total dated on or after ``min_date``."""
     fecha = F.col("fecha_del_contrato")
     return (F.col("importe_total") != F.lit(0)) & fecha.isNotNull() & (fecha >= F.lit(min_date).cast("date"))
 
@@ -221,7 +255,7 @@ def refine_contracts(
     contract type of their group; lots, filter and row count are unchanged by it.
     """
     awards = reconstruct_awards(raw, corrected=corrected, chunk_rows=chunk_rows)
-    return to_output(awards.where(_kept(min_date)))
+    return to_output(awards.where(kept(min_date)))
 
 
 def refine_contracts_corrected(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
