@@ -36,6 +36,7 @@ from procurelake.functions.cleanse import (
     unicode_trim,
 )
 from procurelake.operators.ordered import DEFAULT_CHUNK_ROWS, chunk_of, fill_down_groups, number_within_keys
+from procurelake.session import write_stage
 from procurelake.sources.tables import FILE_COL, ORDINAL_COL
 
 DEFAULT_MIN_DATE = "2021-01-01"
@@ -248,14 +249,17 @@ def refine_contracts(
     *,
     corrected: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    materialize: bool = True,
 ) -> DataFrame:
     """The award fact table: one row per kept award, in the 23 refined columns.
 
     ``corrected`` cleans tax ids and names fully and lets continuation records inherit the
-    contract type of their group; lots, filter and row count are unchanged by it.
+    contract type of their group; lots, filter and row count are unchanged by it. With
+    ``materialize`` the table is written once to the checkpoint folder and read back, so
+    the marts and reports built on it do not redo the lot numbering each.
     """
-    awards = reconstruct_awards(raw, corrected=corrected, chunk_rows=chunk_rows)
-    return to_output(awards.where(kept(min_date)))
+    awards = to_output(reconstruct_awards(raw, corrected=corrected, chunk_rows=chunk_rows).where(kept(min_date)))
+    return write_stage(awards, "refined-awards") if materialize else awards
 
 
 def refine_contracts_corrected(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
