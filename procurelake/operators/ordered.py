@@ -104,6 +104,9 @@ def fill_down_groups(
             for i in range(len(fill_cols))
         }
     ).drop(*tagged)
+    # Only the filled values go on; groups opened per chunk are the counter's maximum.
+    input_order = out.columns
+    out = out.drop(*fill_cols)
     if materialize:
         out = write_stage(out, "filled-records")
 
@@ -114,7 +117,7 @@ def fill_down_groups(
     # value filled so far (the filled value on the chunk's last record).
     local = [f"_fd_l_{i}" for i in range(len(fill_cols))]
     summary = spanning.groupBy(file_col, tmp_chunk).agg(
-        F.count(marker_col).alias("_fd_opened"),
+        F.max(tmp_seq).alias("_fd_opened"),
         F.max_by(F.struct(*[F.col(c) for c in local]), F.col(order_col)).alias("_fd_tail"),
     )
     per_file = Window.partitionBy(file_col).orderBy(tmp_chunk)
@@ -154,7 +157,8 @@ def fill_down_groups(
     carried = [f"_fd_c_{i}" for i in range(len(fill_cols))]
     helpers = [tmp_seq] + local + ([] if chunk_col else [tmp_chunk])
     result = rest.drop(*helpers).unionByName(joined.drop(*helpers, "_fd_offset", *carried))
-    return result
+    ordered_cols = [c for c in input_order if c in result.columns]
+    return result.select(*ordered_cols, *[c for c in result.columns if c not in ordered_cols])
 
 
 def number_within_keys(
