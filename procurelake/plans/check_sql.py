@@ -237,6 +237,21 @@ DIMS_PER_YEAR = f"""SELECT CAST(year(fecha_del_contrato) AS BIGINT) AS anio_del_
     tipo_de_publicacion, tipo_de_contrato, {_SUM} AS importe_total, count(*) AS numero_contratos
 FROM ({REFINED}) GROUP BY ALL"""
 
+AUTHORITY_AWARD_CONCENTRATION = f"""WITH pairs AS (
+    SELECT CAST(year(fecha_del_contrato) AS BIGINT) AS anio_del_contrato, adjudicador,
+        nif_del_adjudicatario, sum(CAST(importe_total AS DECIMAL(24, 2))) AS amount
+    FROM ({REFINED}) GROUP BY ALL
+)
+SELECT anio_del_contrato, adjudicador,
+    CAST(sum(amount) AS DOUBLE) AS importe_total,
+    count(*) AS numero_adjudicatarios,
+    first(nif_del_adjudicatario ORDER BY amount DESC, nif_del_adjudicatario ASC)
+        FILTER (WHERE nif_del_adjudicatario IS NOT NULL) AS nif_principal,
+    CAST(max(amount) FILTER (WHERE nif_del_adjudicatario IS NOT NULL) AS DOUBLE) AS importe_principal,
+    CAST(100 * max(amount) FILTER (WHERE nif_del_adjudicatario IS NOT NULL) / nullif(sum(amount), 0) AS DOUBLE)
+        AS cuota_principal
+FROM pairs GROUP BY anio_del_contrato, adjudicador"""
+
 MARTS = {
     "all_companies": ALL_COMPANIES,
     "amount_per_company_and_year": AMOUNT_PER_COMPANY_AND_YEAR,
@@ -483,6 +498,7 @@ def all_sql() -> dict[str, str]:
         "publish_marts": PUBLISH_MARTS,
         **MARTS,
         "all_companies_by_awards": ALL_COMPANIES_BY_AWARDS,
+        "authority_award_concentration": AUTHORITY_AWARD_CONCENTRATION,
         "contracts_by_date_unshifted": CONTRACTS_BY_DATE_UNSHIFTED,
         "count_contracts": COUNT_CONTRACTS,
         "count_companies": COUNT_COMPANIES,

@@ -145,6 +145,11 @@ def dims_per_company(spark: SparkSession, root: str) -> DataFrame:
     return _dims(spark, root)
 
 
+def authority_award_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Awardee concentration per authority and year."""
+    return marts.authority_award_concentration(_refined(spark, root))
+
+
 def dims_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount and awards per year, publication type and contract type."""
     return marts.dims_per_year(_refined(spark, root))

@@ -138,6 +138,37 @@ def dims_per_year(refined: DataFrame) -> DataFrame:
     )
 
 
+def authority_award_concentration(refined: DataFrame) -> DataFrame:
+    """Per contract year and leaf authority: awarded amount, distinct awardees (a NULL
+    tax id counting as one) and the awardee with the largest amount (non-NULL tax ids
+    only, ties to the smallest) with its amount and percentage of the authority's total
+    (NULL when the total is 0).
+
+    Awards are first summed per (year, authority, tax id) with numeric aggregates, so a
+    hot tax id or authority is reduced map-side before any shuffle.
+    """
+    pairs = refined.groupBy(calendar_year(DATE).alias(YEAR), F.col(AUTHORITY), F.col(NIF)).agg(
+        F.sum(exact(AMOUNT)).alias("_amount")
+    )
+    per_authority = pairs.groupBy(YEAR, AUTHORITY).agg(
+        F.sum("_amount").alias("_total"),
+        F.count(F.lit(1)).alias("numero_adjudicatarios"),
+        pick_by(NIF, "_amount").alias("nif_principal"),
+        F.max(F.when(F.col(NIF).isNotNull(), F.col("_amount"))).alias("_top"),
+    )
+    return per_authority.select(
+        YEAR,
+        AUTHORITY,
+        F.col("_total").cast("double").alias(AMOUNT),
+        F.col("numero_adjudicatarios").cast("long"),
+        "nif_principal",
+        F.col("_top").cast("double").alias("importe_principal"),
+        F.try_divide(
+            (F.col("_top") * F.lit(100)).cast("double"), F.nullif(F.col("_total"), F.lit(0)).cast("double")
+        ).alias("cuota_principal"),
+    )
+
+
 def build_marts(refined: DataFrame, as_of=None) -> dict[str, DataFrame]:
     """All six marts of one award table, by name."""
     return {

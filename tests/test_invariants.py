@@ -42,6 +42,10 @@ def test_marts_reconcile_with_award_table(refined):
         assert total(mart) == fact_total
         assert mart.agg(F.sum("numero_contratos")).first()[0] == fact_rows
     assert total(marts.all_companies(refined)) == fact_total
+    concentration = marts.authority_award_concentration(refined)
+    assert total(concentration) == fact_total
+    impossible = "cuota_principal > 100.0001 AND importe_total > 0 AND importe_principal <= importe_total"
+    assert concentration.where(impossible).count() == 0
     by_awards = marts.all_companies(refined, count="awards")
     assert by_awards.agg(F.sum("numero_contratos")).first()[0] == fact_rows
 
