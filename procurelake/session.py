@@ -63,3 +63,40 @@ def write_stage(df: DataFrame, label: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class StageTables:
+    """Parquet tables that one job writes between its steps and removes when it is done.
+
+    As a context manager it removes, on leaving, every table it has written, also after an
+    error. Only folders made by the same object are removed.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def __enter__(self) -> StageTables:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def write(self, df: DataFrame, label: str) -> DataFrame:
+        """Write ``df`` to a new folder of the checkpoint folder and read it back: the rows are
+        computed once for every later reader, and a lost executor loses none of them."""
+        path = self.new_folder(label)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def new_folder(self, label: str) -> str:
+        """A fresh path in the checkpoint folder for other files of this job."""
+        self.paths.append(f"{ensure_checkpoint_dir(self.spark)}/{label}-{uuid.uuid4().hex}")
+        return self.paths[-1]
+
+    def remove(self) -> None:
+        """Delete the tables written so far."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        while self.paths:
+            path = jvm.org.apache.hadoop.fs.Path(self.paths.pop())
+            path.getFileSystem(conf).delete(path, True)
