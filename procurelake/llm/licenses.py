@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from procurelake.llm.words import MinHash, WordHashes, shingles
 
 CONTAINMENT = 0.8
-# Least probability that a window holding CONTAINMENT of a template retrieves it.
-RETRIEVAL = 0.999
+# Least probability that a window holding CONTAINMENT of a template retrieves it. It is an
+# average over templates: one whose MinHash values happen to be high is missed more often.
+RETRIEVAL = 0.99999
 _SEGMENT = 1 << 15
 _FILTER_SLOTS = 1 << 18
 
