@@ -17,16 +17,18 @@ from procurelake.session import StageTables
 HEAVY_KEYS = 1000
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, count: str) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, count: str, total: int | None = None) -> DataFrame:
     """``rows`` left-joined to ``table`` on ``key``, where some keys may hold most rows.
 
     ``table`` has one row per key and in ``count`` the number of ``rows`` with that key.
     Heavy keys are answered from a broadcast of fewer than :data:`HEAVY_KEYS` rows, and their
     rows are spread over the partitions of the shuffled join that answers the others. The
     columns of ``table`` other than ``key`` are appended, null where the key is missing.
+    ``total``, if known, is the sum of ``count``.
     """
     found = [c for c in table.columns if c != key]
-    total = table.agg(F.sum(count)).first()[0] or 0
+    if total is None:
+        total = table.agg(F.sum(count)).first()[0] or 0
     is_heavy = F.col(count) * HEAVY_KEYS > total
     heavy = table.where(is_heavy).select(F.col(key).alias("_heavy"), F.struct(*found).alias("_at_once"))
     light = table.where(~is_heavy).select(
@@ -81,26 +83,29 @@ def connected_components(links: DataFrame, stages: StageTables) -> DataFrame:
     until each group is a star around its smallest id. Passes are written to stage tables.
     """
 
-    def larger_first(pairs: DataFrame) -> DataFrame:
-        return pairs.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    def state(pairs: DataFrame) -> tuple[int, int, int]:
+        checksum = F.sum(F.pmod(F.xxhash64("src", "dst"), F.lit(1 << 30)))
+        return tuple(pairs.agg(F.count("*"), F.count_distinct("src"), checksum).first())
 
-    def state(pairs: DataFrame) -> tuple:
-        return tuple(pairs.agg(F.count("*"), F.sum(F.pmod(F.xxhash64("src", "dst"), F.lit(1 << 30)))).first())
-
-    edges = stages.write(larger_first(links.where("src != dst")), "links")
+    pairs = links.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    edges = stages.write(pairs.distinct(), "links")
     before, now = None, state(edges)
     while now != before and now[0]:
+        before = now
         both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         low = both.groupBy(F.col("src").alias("dst")).agg(
             F.min(F.least("src", "dst")).alias("low"), F.count("*").alias("n")
         )
-        larger = lookup(edges, low, "dst", "n").select("src", F.col("low").alias("dst")).distinct()
-        larger = stages.write(larger, "larger-linked")
-        low = larger.groupBy("src").agg(F.min("dst").alias("low"), F.count("*").alias("n"))
-        smaller = lookup(larger, low, "src", "n").where("dst != low").select(F.col("dst").alias("src"), "low")
+        larger = lookup(edges, low, "dst", "n", 2 * now[0]).select("src", F.col("low").alias("dst")).distinct()
+        edges = stages.write(larger, "larger-linked")
+        now = state(edges)
+        if now[0] == now[1]:  # one smaller neighbour each: nothing to do for the others
+            continue
+        low = edges.groupBy("src").agg(F.min("dst").alias("low"), F.count("*").alias("n"))
+        smaller = lookup(edges, low, "src", "n", now[0]).where("dst != low").select(F.col("dst").alias("src"), "low")
         edges = smaller.unionByName(low.select("src", "low")).withColumnRenamed("low", "dst").distinct()
         edges = stages.write(edges, "smaller-linked")
-        before, now = now, state(edges)
+        now = state(edges)
     roots = edges.select(F.col("dst").alias("id"), F.col("dst").alias("component")).distinct()
     return edges.select(F.col("src").alias("id"), F.col("dst").alias("component")).unionByName(roots)
 
