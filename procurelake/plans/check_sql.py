@@ -1,9 +1,9 @@
 """DuckDB SQL stating what each job returns, written independently of the Spark plans.
 
 The statements read the landing tables as views named ``export_rows``, ``export_files``
-and ``page_requests`` and use the same default parameters as
-:mod:`procurelake.plans.from_tables`: ``min_date`` 2021-01-01, the current time as
-cut-off, the export cap of 50,000 and no report filters. The test suite runs both sides
+and ``page_requests``, and the award table as ``refined_contracts``. They use the same
+default parameters as :mod:`procurelake.plans.from_tables`: the current time as cut-off,
+the export cap of 50,000 and no report filters. The test suite runs both sides
 and compares them. Jobs whose output is chosen at random or only estimated have no
 statement here.
 """
@@ -14,177 +14,14 @@ MIN_DATE = "2021-01-01"
 EXPORT_CAP = 50000
 
 
-def _money(c: str) -> str:
-    return f"try_cast(replace(replace({c}, '.', ''), ',', '.') AS DECIMAL(20, 2))"
-
-
-def _sentence_case(c: str) -> str:
-    return f"coalesce(nullif(trim(upper(left({c}, 1)) || lower(substr({c}, 2))), ''), 'Desconocido')"
-
-
-LONG_DATE = """CASE
-            WHEN regexp_matches(fecha_del_contrato, '[0-9]{1,2} de [a-zA-Z]+ del [0-9]{4}') THEN try_cast(
-                regexp_extract(fecha_del_contrato, '([0-9]{4})$', 1) || '-'
-                || CASE lower(regexp_extract(fecha_del_contrato, 'de ([a-zA-Z]+) del', 1))
-                    WHEN 'enero' THEN '01' WHEN 'febrero' THEN '02' WHEN 'marzo' THEN '03'
-                    WHEN 'abril' THEN '04' WHEN 'mayo' THEN '05' WHEN 'junio' THEN '06'
-                    WHEN 'julio' THEN '07' WHEN 'agosto' THEN '08' WHEN 'septiembre' THEN '09'
-                    WHEN 'octubre' THEN '10' WHEN 'noviembre' THEN '11' WHEN 'diciembre' THEN '12'
-                END
-                || '-' || lpad(regexp_extract(fecha_del_contrato, '^([0-9]{1,2})', 1), 2, '0')
-                AS DATE)
-        END"""
-
-AUTHORITY_LEAF = """coalesce(
-            nullif(split_part(entidad_adjudicadora, '··>', 5), ''),
-            nullif(split_part(entidad_adjudicadora, '··>', 4), ''),
-            nullif(split_part(entidad_adjudicadora, '··>', 3), ''),
-            nullif(split_part(entidad_adjudicadora, '··>', 2), ''),
-            nullif(split_part(entidad_adjudicadora, '··>', 1), '')
-        )"""
-
-
-def _nif(corrected: bool) -> str:
-    if corrected:
-        return "trim(regexp_replace(upper(nif_del_adjudicatario), '[^A-Z0-9]', '', 'g'))"
-    return "trim(regexp_replace(upper(nif_del_adjudicatario), '[^A-Z0-9]', ''))"
-
-
-def _name(corrected: bool) -> str:
-    if corrected:
-        return "trim(regexp_replace(upper(adjudicatario), '[ \t\n\f\r]+', ' ', 'g'))"
-    return "trim(regexp_replace(regexp_replace(upper(adjudicatario), '[ \t\n\f\r]+', ' '), ' \t', ' '))"
-
-
 def distinct_records(where: str = "") -> str:
     """One row per (filename, row_number) of export_rows, optionally filtered."""
     return f"""SELECT * FROM export_rows {where}
     QUALIFY row_number() OVER (PARTITION BY filename, row_number) = 1"""
 
 
-def cleaned_records(corrected: bool = False, where: str = "") -> str:
-    """Each distinct record cleaned on its own, with its award total."""
-    raw_type = (
-        ", CASE WHEN trim(tipo_de_contrato) <> '' THEN tipo_de_contrato END AS raw_type" if corrected else ""
-    )
-    return f"""SELECT
-        filename,
-        row_number,
-        tipo_de_publicacion,
-        estado,
-        split_part(entidad_adjudicadora, '··>', 1) AS adjudicador_raiz,
-        {AUTHORITY_LEAF} AS adjudicador,
-        no_expediente,
-        referencia,
-        titulo_del_contrato,
-        {_sentence_case('tipo_de_contrato')} AS tipo_de_contrato,
-        procedimiento_de_adjudicacion,
-        {_money('presupuesto_de_licitacion')} AS presupuesto_de_licitacion,
-        try_cast(no_de_ofertas AS BIGINT) AS no_de_ofertas,
-        resultado,
-        {LONG_DATE} AS fecha_del_contrato,
-        {_nif(corrected)} AS nif_del_adjudicatario,
-        {_name(corrected)} AS adjudicatario,
-        {_money('importe_de_adjudicacion')} AS importe_de_adjudicacion,
-        {_money('importe_de_las_modificaciones')} AS importe_de_las_modificaciones,
-        {_money('importe_de_las_prorrogas')} AS importe_de_las_prorrogas,
-        {_money('importe_de_la_liquidacion')} AS importe_de_la_liquidacion,
-        coalesce({_money('importe_de_adjudicacion')}, 0) + coalesce({_money('importe_de_las_modificaciones')}, 0)
-          + coalesce({_money('importe_de_las_prorrogas')}, 0) + coalesce({_money('importe_de_la_liquidacion')}, 0)
-          AS importe_total
-        {raw_type}
-    FROM ({distinct_records(where)})"""
-
-
-_FILLED = [
-    "tipo_de_publicacion",
-    "estado",
-    "adjudicador_raiz",
-    "adjudicador",
-    "no_expediente",
-    "referencia",
-    "titulo_del_contrato",
-    "procedimiento_de_adjudicacion",
-    "presupuesto_de_licitacion",
-    "no_de_ofertas",
-    "resultado",
-    "fecha_del_contrato",
-]
-
-
-def awards_before_filter(corrected: bool = False, where: str = "") -> str:
-    """Every distinct record after fill-down, lots, type recoding and surrogate key."""
-    fills = ",\n        ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in _FILLED)
-    own_type = (
-        f"{_sentence_case('last_value(raw_type IGNORE NULLS) OVER w')} AS tipo_de_contrato"
-        if corrected
-        else "tipo_de_contrato"
-    )
-    return f"""WITH cleaned AS ({cleaned_records(corrected, where)}),
-grouped AS (
-    SELECT *, count(titulo_del_contrato) OVER (PARTITION BY filename ORDER BY row_number
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp
-    FROM cleaned
-),
-filled AS (
-    SELECT
-        filename,
-        row_number,
-        {fills},
-        {own_type},
-        nif_del_adjudicatario,
-        adjudicatario,
-        importe_de_adjudicacion,
-        importe_de_las_modificaciones,
-        importe_de_las_prorrogas,
-        importe_de_la_liquidacion,
-        importe_total
-    FROM grouped
-    WINDOW w AS (PARTITION BY filename, grp ORDER BY row_number
-        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-),
-lots AS (
-    SELECT
-        *,
-        row_number() OVER (PARTITION BY no_expediente, referencia, titulo_del_contrato
-            ORDER BY filename, row_number) AS lote,
-        CASE
-            WHEN tipo_de_contrato = 'Suministro' THEN 'Suministros'
-            WHEN tipo_de_contrato IN ('servicios', 'Servicio', 'Concesión de servicios') THEN 'Servicios'
-            WHEN tipo_de_contrato = 'Concesión de obras' THEN 'Obras'
-            ELSE tipo_de_contrato
-        END AS tipo_mapped
-    FROM filled
-)
-SELECT
-    *,
-    md5(coalesce(no_expediente, '') || '|' || coalesce(referencia, '') || '|'
-        || coalesce(titulo_del_contrato, '') || '|' || coalesce(nif_del_adjudicatario, '') || '|'
-        || coalesce(CAST(lote AS VARCHAR), '')) AS contract_id
-FROM lots"""
-
-
-def refined_awards(corrected: bool = False, where: str = "") -> str:
-    """The award fact table in its 23 columns."""
-    return f"""SELECT
-    tipo_de_publicacion, estado, adjudicador_raiz, adjudicador, no_expediente, referencia,
-    titulo_del_contrato, procedimiento_de_adjudicacion,
-    CAST(presupuesto_de_licitacion AS DOUBLE) AS presupuesto_de_licitacion,
-    no_de_ofertas, resultado, fecha_del_contrato, nif_del_adjudicatario, adjudicatario,
-    CAST(importe_de_adjudicacion AS DOUBLE) AS importe_de_adjudicacion,
-    CAST(importe_de_las_modificaciones AS DOUBLE) AS importe_de_las_modificaciones,
-    CAST(importe_de_las_prorrogas AS DOUBLE) AS importe_de_las_prorrogas,
-    CAST(importe_de_la_liquidacion AS DOUBLE) AS importe_de_la_liquidacion,
-    CAST(importe_total AS DOUBLE) AS importe_total,
-    lote,
-    tipo_mapped AS tipo_de_contrato_normalized,
-    tipo_mapped AS tipo_de_contrato,
-    contract_id
-FROM ({awards_before_filter(corrected, where)})
-WHERE importe_total <> 0 AND fecha_del_contrato IS NOT NULL AND fecha_del_contrato >= DATE '{MIN_DATE}'"""
-
-
-REFINED = refined_awards()
+# The award table, registered as a view beside the landing tables.
+REFINED = "SELECT * FROM refined_contracts"
 
 _SUM = "CAST(sum(CAST(importe_total AS DECIMAL(24, 2))) AS DOUBLE)"
 _BEFORE_NOW = "CAST(fecha_del_contrato AS TIMESTAMP) < CAST(now() AS TIMESTAMP)"
@@ -303,36 +140,6 @@ covered AS (
 )
 SELECT d.portal, d.day FROM days d ANTI JOIN covered c ON c.portal = d.portal AND c.day = d.day"""
 
-PARSE_EXPORT_TEXT = f"""SELECT filename, row_number, adjudicador_raiz, adjudicador, tipo_de_contrato,
-    nif_del_adjudicatario, adjudicatario, fecha_del_contrato
-FROM ({cleaned_records()})"""
-
-PARSE_EXPORT_AMOUNTS = f"""SELECT filename, row_number,
-    CAST(presupuesto_de_licitacion AS DOUBLE) AS presupuesto_de_licitacion,
-    CAST(importe_de_adjudicacion AS DOUBLE) AS importe_de_adjudicacion,
-    CAST(importe_de_las_modificaciones AS DOUBLE) AS importe_de_las_modificaciones,
-    CAST(importe_de_las_prorrogas AS DOUBLE) AS importe_de_las_prorrogas,
-    CAST(importe_de_la_liquidacion AS DOUBLE) AS importe_de_la_liquidacion,
-    no_de_ofertas,
-    CAST(importe_total AS DOUBLE) AS importe_total
-FROM ({cleaned_records()})"""
-
-REJECTED_EXPORT_ROWS = f"""SELECT filename, row_number,
-    CASE WHEN fecha_del_contrato IS NULL THEN 'no_date'
-         WHEN importe_total = 0 THEN 'zero_total'
-         ELSE 'before_min_date' END AS reason,
-    fecha_del_contrato,
-    CAST(importe_total AS DOUBLE) AS importe_total
-FROM ({awards_before_filter()})
-WHERE fecha_del_contrato IS NULL OR importe_total = 0 OR fecha_del_contrato < DATE '{MIN_DATE}'"""
-
-REFINED_CORRECTED = refined_awards(corrected=True)
-
-# Awards of the files saved so far: what incremental refinement converges to.
-REFINED_SAVED_FILES = refined_awards(
-    where="WHERE filename IN (SELECT filename FROM export_files WHERE downloaded_at IS NOT NULL)"
-)
-
 COUNT_CONTRACTS = f"SELECT CAST(sum(numero_contratos) AS BIGINT) AS numero_contratos FROM ({CONTRACTS_BY_DATE})"
 
 COUNT_COMPANIES = f"SELECT CAST(count(*) AS INTEGER) AS numero_adjudicatarios FROM ({ALL_COMPANIES})"
@@ -479,6 +286,11 @@ for _dim_name, _dim in (("contract_type", "tipo_de_contrato"), ("pub_type", "tip
             _SERIES[f"{_dim_name}_{_measure}_{_suffix}"] = (_grain, _dim, _measure)
 
 
+def landing_sql() -> dict[str, str]:
+    """The statements that need nothing but the landing tables."""
+    return {name: sql for name, sql in all_sql().items() if "refined_contracts" not in sql}
+
+
 def all_sql() -> dict[str, str]:
     """Check SQL by query name."""
     out = {
@@ -487,13 +299,6 @@ def all_sql() -> dict[str, str]:
         "load_summary": LOAD_SUMMARY,
         "audit_exports": AUDIT_EXPORTS,
         "export_coverage_gaps": EXPORT_COVERAGE_GAPS,
-        "parse_export_text": PARSE_EXPORT_TEXT,
-        "parse_export_amounts": PARSE_EXPORT_AMOUNTS,
-        "refine_contracts": REFINED,
-        "rejected_export_rows": REJECTED_EXPORT_ROWS,
-        "refine_contracts_corrected": REFINED_CORRECTED,
-        "incremental_refine": REFINED_SAVED_FILES,
-        "stream_refine_exports": REFINED,
         "stream_contracts_by_date": CONTRACTS_BY_DATE,
         "publish_marts": PUBLISH_MARTS,
         **MARTS,

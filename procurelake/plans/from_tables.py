@@ -11,6 +11,7 @@ folder the cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
@@ -41,12 +42,23 @@ def _refined(spark: SparkSession, root: str, min_date: str = MIN_DATE) -> DataFr
     return refine.refine_contracts(export_rows(spark, root), min_date)
 
 
+def _awards(spark: SparkSession, root: str) -> DataFrame:
+    return refine.refine_for_summaries(export_rows(spark, root), MIN_DATE)
+
+
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written in full as the table ``name`` of this run, and read back."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _by_date(spark: SparkSession, root: str) -> DataFrame:
-    return marts.contracts_by_date(_refined(spark, root), AS_OF)
+    return marts.contracts_by_date(_awards(spark, root), AS_OF)
 
 
 def _dims(spark: SparkSession, root: str) -> DataFrame:
-    return marts.dims_per_company(_refined(spark, root))
+    return marts.dims_per_company(_awards(spark, root))
 
 
 # --- ingest and audits -------------------------------------------------------------------
@@ -54,7 +66,7 @@ def _dims(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_exports(spark: SparkSession, root: str) -> DataFrame:
     """Raw record table, one row per (filename, row_number)."""
-    return exports.ingest_exports(export_rows(spark, root))
+    return _written(exports.ingest_exports(export_rows(spark, root)), "raw-records")
 
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -86,8 +98,11 @@ def parse_export_amounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refine_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """The award fact table."""
-    return _refined(spark, root)
+    """The award fact table, written by year and read back; logs the raw record count."""
+    path = fresh_folder(spark, "refined-contracts")
+    summary = jobs.refine_job(export_rows(spark, root), path, MIN_DATE).first()
+    logging.getLogger(__name__).info("refined %d raw records", summary["raw_rows"])
+    return jobs.read_refined(spark, path)
 
 
 def refine_contracts_corrected(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +112,7 @@ def refine_contracts_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_export_rows(spark: SparkSession, root: str) -> DataFrame:
     """Records refinement drops, with the reason."""
-    return refine.rejected_export_rows(export_rows(spark, root), MIN_DATE)
+    return _written(refine.rejected_export_rows(export_rows(spark, root), MIN_DATE), "rejected-records")
 
 
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
@@ -112,47 +127,47 @@ def publish_marts(spark: SparkSession, root: str) -> DataFrame:
 
 def all_companies(spark: SparkSession, root: str) -> DataFrame:
     """Company table; the count is of name spellings."""
-    return marts.all_companies(_refined(spark, root))
+    return _written(marts.all_companies(_awards(spark, root)), "companies")
 
 
 def all_companies_by_awards(spark: SparkSession, root: str) -> DataFrame:
     """Company table; the count is of awards."""
-    return marts.all_companies(_refined(spark, root), count="awards")
+    return marts.all_companies(_awards(spark, root), count="awards")
 
 
 def amount_per_company_and_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount and awards per year and tax id."""
-    return marts.amount_per_company_and_year(_refined(spark, root))
+    return _written(marts.amount_per_company_and_year(_awards(spark, root)), "amount-per-company-and-year")
 
 
 def amount_per_contracting_authority_and_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount and awards per year and authority."""
-    return marts.amount_per_contracting_authority_and_year(_refined(spark, root))
+    return _written(marts.amount_per_contracting_authority_and_year(_awards(spark, root)), "amount-per-authority-and-year")
 
 
 def contracts_by_date(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary on dates shifted one day, before now."""
-    return _by_date(spark, root)
+    return _written(_by_date(spark, root), "contracts-by-date")
 
 
 def contracts_by_date_unshifted(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary on true dates, before now."""
-    return marts.contracts_by_date(_refined(spark, root), AS_OF, shift=0)
+    return marts.contracts_by_date(_awards(spark, root), AS_OF, shift=0)
 
 
 def dims_per_company(spark: SparkSession, root: str) -> DataFrame:
     """Amount and awards per tax id, publication type, authority and contract type."""
-    return _dims(spark, root)
+    return _written(_dims(spark, root), "dims-per-company")
 
 
 def authority_award_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Awardee concentration per authority and year."""
-    return marts.authority_award_concentration(_refined(spark, root))
+    return marts.authority_award_concentration(_awards(spark, root))
 
 
 def dims_per_year(spark: SparkSession, root: str) -> DataFrame:
     """Amount and awards per year, publication type and contract type."""
-    return marts.dims_per_year(_refined(spark, root))
+    return _written(marts.dims_per_year(_awards(spark, root)), "dims-per-year")
 
 
 # --- search page ------------------------------------------------------------------------
@@ -165,22 +180,22 @@ def count_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 def count_companies(spark: SparkSession, root: str) -> DataFrame:
     """Distinct tax ids."""
-    return reports.count_companies(marts.all_companies(_refined(spark, root)))
+    return reports.count_companies(marts.all_companies(_awards(spark, root)))
 
 
 def approx_count_companies(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct tax ids."""
-    return reports.approx_count_companies(_refined(spark, root))
+    return reports.approx_count_companies(_awards(spark, root))
 
 
 def searched_companies(spark: SparkSession, root: str) -> DataFrame:
     """Top companies of every logged search."""
-    return reports.searched_companies(marts.all_companies(_refined(spark, root)), page_requests(spark, root))
+    return reports.searched_companies(marts.all_companies(_awards(spark, root)), page_requests(spark, root))
 
 
 def random_companies(spark: SparkSession, root: str) -> DataFrame:
     """Ten seeded random companies with more than five name spellings."""
-    return reports.random_companies(marts.all_companies(_refined(spark, root)), SAMPLE_SEED)
+    return reports.random_companies(marts.all_companies(_awards(spark, root)), SAMPLE_SEED)
 
 
 # --- ranking page -----------------------------------------------------------------------
@@ -193,7 +208,7 @@ def report_years(spark: SparkSession, root: str) -> DataFrame:
 
 def company_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Top 50 company labels of every ranking request."""
-    refined = _refined(spark, root)
+    refined = _awards(spark, root)
     return reports.company_ranking(
         marts.amount_per_company_and_year(refined), marts.all_companies(refined), page_requests(spark, root)
     )
@@ -201,7 +216,7 @@ def company_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def company_ranking_full_names(spark: SparkSession, root: str) -> DataFrame:
     """Top 50 full company names of every ranking request."""
-    refined = _refined(spark, root)
+    refined = _awards(spark, root)
     return reports.company_ranking(
         marts.amount_per_company_and_year(refined),
         marts.all_companies(refined),
@@ -213,7 +228,7 @@ def company_ranking_full_names(spark: SparkSession, root: str) -> DataFrame:
 def contracting_authority_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Top 50 authority labels of every ranking request."""
     return reports.contracting_authority_ranking(
-        marts.amount_per_contracting_authority_and_year(_refined(spark, root)), page_requests(spark, root)
+        marts.amount_per_contracting_authority_and_year(_awards(spark, root)), page_requests(spark, root)
     )
 
 
@@ -329,4 +344,6 @@ def assign_export_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def capped_exports(spark: SparkSession, root: str) -> DataFrame:
     """Export label, over-cap flag and row number of every award under the default cap."""
-    return exports.capped_export_index(exports.capped_exports(_refined(spark, root)))
+    capped = exports.capped_exports(_refined(spark, root))
+    jobs.write_capped_exports(capped, fresh_folder(spark, "capped-exports"))
+    return exports.capped_export_index(capped)

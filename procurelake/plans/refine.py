@@ -165,9 +165,12 @@ def fill_records(
     *,
     corrected: bool = False,
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    columns: list[str] | None = None,
 ) -> DataFrame:
     """Distinct records, cleaned and filled down within their file's contract groups.
 
+    With ``columns`` only these are cleaned, filled and carried on.
+
     Keeps ``filename``, ``row_number`` and the chunk column that lot numbering splits on.
     """
     # Shuffle the raw records to their (file, chunk) first: the fill-down needs exactly
@@ -178,6 +181,10 @@ def fill_records(
     chunked = raw.withColumn(CHUNK_COL, chunk_of(ORDINAL_COL, chunk_rows)).repartition(width, FILE_COL, CHUNK_COL)
     cleaned = clean_records(chunked, corrected=corrected, keep=(CHUNK_COL,))
     fill = FILLED_COLUMNS + ([_RAW_TYPE] if corrected else [])
+    if columns is not None:
+        fill = [c for c in fill if c in columns]
+        marker = F.when(F.col("titulo_del_contrato").isNotNull(), F.lit("")).alias("titulo_del_contrato")
+        cleaned = cleaned.select(FILE_COL, ORDINAL_COL, CHUNK_COL, marker, *columns)
     filled = fill_down_groups(
         cleaned,
         FILE_COL,
@@ -243,6 +250,32 @@ def to_output(awards: DataFrame) -> DataFrame:
     )
 
 
+# What the summary tables and reports read of an award.
+SUMMARY_COLUMNS = [
+    "tipo_de_publicacion",
+    "adjudicador",
+    "fecha_del_contrato",
+    "nif_del_adjudicatario",
+    "adjudicatario",
+    "importe_total",
+    "tipo_de_contrato",
+]
+
+
+def refine_for_summaries(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
+    """The awards of :func:`refine_contracts` in :data:`SUMMARY_COLUMNS` only.
+
+    Lots and keys decide no row and no summary, so they are not computed. The table is written
+    once to the checkpoint folder, for the summaries that read it more than once.
+    """
+    awards = fill_records(raw, columns=SUMMARY_COLUMNS).where(kept(min_date))
+    awards = awards.withColumn("tipo_de_contrato", map_contract_type("tipo_de_contrato"))
+    return write_stage(
+        awards.select(*[F.col(c).cast("double").alias(c) if c in MONEY_COLUMNS else F.col(c) for c in SUMMARY_COLUMNS]),
+        "summary-awards",
+    )
+
+
 def refine_contracts(
     raw: DataFrame,
     min_date: str = DEFAULT_MIN_DATE,
@@ -279,7 +312,7 @@ def rejected_export_rows(
     ``before_min_date``: dated before ``min_date``. Kept plus rejected records equal the
     distinct records.
     """
-    awards = reconstruct_awards(raw, chunk_rows=chunk_rows)
+    awards = fill_records(raw, chunk_rows=chunk_rows, columns=["fecha_del_contrato", "importe_total"])
     fecha = F.col("fecha_del_contrato")
     reason = (
         F.when(fecha.isNull(), F.lit("no_date"))

@@ -61,7 +61,7 @@ def write_stage(df: DataFrame, label: str) -> DataFrame:
     lost executor loses none of them."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -86,7 +86,7 @@ class StageTables:
         """Write ``df`` to a new folder of the checkpoint folder and read it back: the rows are
         computed once for every later reader, and a lost executor loses none of them."""
         path = self.new_folder(label)
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def new_folder(self, label: str) -> str:

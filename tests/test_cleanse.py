@@ -140,3 +140,12 @@ def test_labels_and_links(spark):
 def test_pick_by(spark, rows, expected):
     df = spark.createDataFrame([(1, v, w) for v, w in rows], "g int, v string, w long")
     assert df.groupBy("g").agg(pick_by("v", "w").alias("p")).collect()[0]["p"] == expected
+
+
+def test_dates_must_fill_the_whole_text(spark):
+    texts = ["5 de enero del 2023", "05 de ENERO del 2023", "115 de enero del 2023", "5 de enero del 20234", " 5 de enero del 2023",
+             "5 de enero del 2023.", "31 de febrero del 2023", "5 de januar del 2023", "x 5 de enero del 2023", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.d for r in rows.select("i", C.parse_long_date("t").alias("d")).orderBy("i").collect()]
+    assert [str(d) for d in got[:2]] == ["2023-01-05"] * 2
+    assert got[2:] == [None] * 9
