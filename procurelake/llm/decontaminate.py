@@ -79,7 +79,7 @@ class Benchmark:
         for item, words in items:
             numbers = [self.numbers.setdefault(word, len(self.numbers) + 1) for word in words]
             length = min(width, len(numbers))
-            for i in range(len(numbers) - length + 1):
+            for i in range(len(numbers) - length + 1 if numbers else 0):
                 windows[length][tuple(numbers[i : i + length])].update([] if item is None else [item])
         self.by_length = [
             Windows(np.array(list(found), np.int32), list(found.values())) for _, found in sorted(windows.items())

@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from procurelake.llm.words import split_words
 from procurelake.session import StageTables
@@ -88,7 +89,7 @@ def fit_positive_unlabelled(
     return float(theta[-1]), theta[:-1]
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _features(texts: pd.Series) -> pd.Series:
     return pd.Series([sorted(features(text)) for text in texts])
 

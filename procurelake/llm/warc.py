@@ -123,6 +123,8 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
         raise ValueError("headers are cut off")
     lines = data[start:split].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    if not {"warc-type", "warc-record-id"} <= headers.keys():
+        raise ValueError("no record type or id")
     size = headers.get("content-length", "")
     if not (size.isascii() and size.isdigit()):
         raise ValueError("no content length")
