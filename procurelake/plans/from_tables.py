@@ -115,6 +115,11 @@ def rejected_export_rows(spark: SparkSession, root: str) -> DataFrame:
     return _written(refine.rejected_export_rows(export_rows(spark, root), MIN_DATE), "rejected-records")
 
 
+def repeated_contract_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts exported in several files, with the awards each copy added."""
+    return refine.repeated_contract_exports(export_rows(spark, root), MIN_DATE)
+
+
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Write the award table and six marts to a fresh folder; reconciliation rows."""
     return jobs.publish_marts(

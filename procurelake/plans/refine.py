@@ -18,7 +18,7 @@ in another file are kept in both files, as the data says.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions.cleanse import (
@@ -332,6 +332,33 @@ def rejected_export_rows(
     )
 
 
+def repeated_contract_exports(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
+    """Contracts exported in several files, with the awards each file's copy added.
+
+    A contract is a case file, reference and title as filled down, NULLs equal; records without
+    a title belong to none. ``copy`` numbers a contract's files by name, so awards of copies
+    above 1 are counted twice in the award table.
+    """
+    is_kept = F.coalesce(kept(min_date), F.lit(False))
+    per_file = (
+        fill_records(raw)
+        .where(F.col("titulo_del_contrato").isNotNull())
+        .groupBy(*LOT_KEYS, FILE_COL)
+        .agg(
+            F.count_if(is_kept).alias("awards"),
+            F.coalesce(F.sum(F.when(is_kept, F.col("importe_total"))), F.lit(0)).cast("double").alias("importe_total"),
+        )
+    )
+    contract = Window.partitionBy(*LOT_KEYS)
+    numbered = per_file.withColumns(
+        {
+            "copy": F.row_number().over(contract.orderBy(FILE_COL)).cast("long"),
+            "_files": F.count("*").over(contract),
+        }
+    )
+    return numbered.where("_files > 1").select(*LOT_KEYS, FILE_COL, "copy", "awards", "importe_total")
+
+
 def distinct_records(raw: DataFrame) -> DataFrame:
     """One row per (filename, row_number); repeat landings are identical copies."""
     return raw.dropDuplicates([FILE_COL, ORDINAL_COL])

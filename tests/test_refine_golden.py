@@ -139,3 +139,18 @@ def test_marts_and_reports(spark, raw):
     ]
     by_authority = reports.company_breakdown(marts.dims_per_company(refined), requests, "adjudicador", "rows")
     assert [(r.request_id, r.name, r.value) for r in by_authority.collect()] == [(2, "Salud", 2)]
+
+
+def test_contracts_exported_in_several_files(spark):
+    rows = [
+        raw_row("f3", 1, "E1", None, "Obra", "Obras", "5 de enero del 2023", "B1", "A", "10,00"),
+        raw_row("f1", 1, "E1", None, "Obra", "Obras", "5 de enero del 2023", "B1", "A", "10,00"),
+        raw_row("f1", 2, nif="B2", name="B", award="2,50"),
+        raw_row("f2", 1, "E1", None, "Obra", "Obras", "5 de enero del 2019", "B1", "A", "10,00"),
+        raw_row("f2", 2, "E2", None, "Obra", "Obras", "5 de enero del 2023", "B1", "A", "1,00"),
+        raw_row("f2", 3, "E2", None, "Obra", "Obras", "5 de enero del 2023", "B1", "A", "1,00"),
+    ]
+    got = refine.repeated_contract_exports(spark.createDataFrame(rows + rows[:1], RAW_SCHEMA)).collect()
+    assert sorted((r.filename, r.copy, r.awards, r.importe_total) for r in got) == [
+        ("f1", 1, 2, 12.5), ("f2", 2, 0, 0.0), ("f3", 3, 1, 10.0),
+    ]
