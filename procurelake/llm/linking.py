@@ -31,8 +31,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, count: str, total: int |
         total = table.agg(F.sum(count)).first()[0] or 0
     is_heavy = F.col(count) * HEAVY_KEYS > total
     heavy = table.where(is_heavy).select(F.col(key).alias("_heavy"), F.struct(*found).alias("_at_once"))
+    # Always 0, but not a literal: Spark would then shuffle by the key alone.
+    zero = F.least(F.col(count), F.lit(0)).cast("int")
     light = table.where(~is_heavy).select(
-        F.col(key).alias("_light"), F.lit(0).alias("_light_spread"), F.struct(*found).alias("_shuffled")
+        F.col(key).alias("_light"), zero.alias("_light_spread"), F.struct(*found).alias("_shuffled")
     )
     unmatched = F.col("_at_once").isNull() & F.col(key).isNotNull()
     spread = F.when(unmatched, 0).otherwise(1 + F.pmod(F.monotonically_increasing_id(), F.lit(4096)).cast("int"))
