@@ -195,7 +195,7 @@ def approx_count_companies(spark: SparkSession, root: str) -> DataFrame:
 
 def searched_companies(spark: SparkSession, root: str) -> DataFrame:
     """Top companies of every logged search."""
-    return reports.searched_companies(marts.all_companies(_awards(spark, root)), page_requests(spark, root))
+    return reports.searched_companies(all_companies(spark, root), page_requests(spark, root))
 
 
 def random_companies(spark: SparkSession, root: str) -> DataFrame:

@@ -79,37 +79,30 @@ def _grams(text: Column, width: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def _tag_with_width(width: int):
-    def tag(gram: Column) -> Column:
-        return F.struct(F.lit(width).alias("gram_len"), gram.alias("gram"))
-
-    return tag
-
-
 def company_search_index(all_companies: DataFrame, max_gram: int = 3) -> DataFrame:
-    """Inverted index of the company table: (gram length, gram) -> company.
+    """Inverted index of the company table: ``gram`` -> tax id.
 
     Every substring of 1..``max_gram`` characters of the lower-case name and tax id is a
-    gram; every company also carries the empty gram, which serves terms made only of
-    wildcards. Terms are matched against candidates sharing one gram, so a search never
+    gram. Terms are matched against the companies sharing one gram, so a search never
     compares every term with every company.
     """
-    name, nif = F.lower(F.col(NAME)), F.lower(F.col(NIF))
-    per_width = [
-        F.transform(
-            F.array_union(
-                F.coalesce(_grams(name, w), F.array().cast("array<string>")),
-                F.coalesce(_grams(nif, w), F.array().cast("array<string>")),
-            ),
-            _tag_with_width(w),
-        )
-        for w in range(1, max_gram + 1)
-    ]
-    empty = F.array(F.struct(F.lit(0).alias("gram_len"), F.lit("").alias("gram")))
-    entries = F.array_distinct(F.flatten(F.array(empty, *per_width)))
-    return all_companies.select("*", F.explode(entries).alias("_g")).select(
-        "*", F.col("_g.gram_len").alias("gram_len"), F.col("_g.gram").alias("gram")
-    ).drop("_g")
+    none = F.array().cast("array<string>")
+    texts = (F.lower(F.col(NAME)), F.lower(F.col(NIF)))
+    grams = [F.coalesce(_grams(text, w), none) for text in texts for w in range(1, max_gram + 1)]
+    return all_companies.select(F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"), NIF)
+
+
+def _best_by_least_length(all_companies: DataFrame, k: int) -> DataFrame:
+    """For each ``least_length``, companies that include the ``k`` first ones with a name or tax
+    id of at least that many characters: the answers to terms made only of wildcards."""
+    longest = F.greatest(F.length(F.lower(F.col(NAME))), F.length(F.lower(F.col(NIF))))
+    sized = all_companies.select(NIF, COUNT, longest.alias("_length")).where("_length is not null")
+    best = top_k_per_group(sized, ["_length"], _search_order(), k, "_place")
+    return best.select(F.explode(F.sequence(F.lit(0), F.col("_length"))).alias("least_length"), NIF)
+
+
+def _search_order() -> list[Column]:
+    return [F.col(COUNT).desc(), F.col(NIF).asc_nulls_last()]
 
 
 def searched_companies(
@@ -128,37 +121,33 @@ def searched_companies(
     """
     term = F.col("search_term")
     searches = requests_for(page_requests, "search").select("request_id", "search_term")
+    low = F.lower(term)
+    longest = F.array_max(
+        F.transform(F.split(low, "[%_]"), lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))
+    ).getField("s")
     terms = (
         searches.where(term.isNotNull() & (unicode_trim(term) != F.lit("")))
         .select("search_term")
         .distinct()
+        .select(
+            "search_term",
+            _like_literal(low).alias("_pattern"),
+            F.left(longest, F.lit(max_gram)).alias("gram"),
+            F.length(F.replace(low, F.lit("%"), F.lit(""))).alias("least_length"),
+        )
     )
-    low = F.lower(term)
-    fragments = F.split(low, "[%_]")
-    longest = F.array_max(
-        F.transform(fragments, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))
-    ).getField("s")
-    width = F.least(F.length(longest), F.lit(max_gram))
-    terms = terms.select(
-        "search_term",
-        _like_literal(low).alias("_pattern"),
-        width.alias("gram_len"),
-        F.left(longest, width).alias("gram"),
+    found = ["search_term", "_pattern", F.col(NIF).alias("_nif")]
+    by_gram = terms.where("gram != ''").join(company_search_index(all_companies, max_gram), "gram").select(*found)
+    by_length = (
+        terms.where("gram = ''").join(_best_by_least_length(all_companies, k), "least_length").select(*found)
     )
-    index = company_search_index(all_companies, max_gram)
-    candidates = terms.join(index, ["gram_len", "gram"], "inner")
+    candidates = by_gram.unionByName(by_length).join(all_companies, F.col("_nif").eqNullSafe(F.col(NIF)))
     pattern = F.col("_pattern")
     matches = candidates.where(
         F.like(F.lower(F.col(NAME)), F.concat(F.lit("%"), pattern, F.lit("%")))
         | F.like(F.lower(F.col(NIF)), F.concat(pattern, F.lit("%")))
     )
-    best = top_k_per_group(
-        matches,
-        ["search_term"],
-        [F.col(COUNT).desc(), F.col(NIF).asc_nulls_last()],
-        k,
-        "rank",
-    )
+    best = top_k_per_group(matches, ["search_term"], _search_order(), k, "rank")
     return searches.join(best, ["search_term"], "inner").select(
         "request_id",
         F.col("rank").cast("int").alias("rank"),
@@ -348,15 +337,12 @@ def company_breakdown_shares(dims_per_company: DataFrame, page_requests: DataFra
     """Each category's percentage of a company request's mart rows, per breakdown
     dimension ('adjudicador', 'tipo_de_contrato', 'tipo_de_publicacion')."""
     requests, rows = _company_rows(dims_per_company, page_requests, with_lists=True)
-    parts = [
-        rows.groupBy("_sig", F.col(column).alias("name"))
-        .agg(F.count(F.lit(1)).cast("long").alias("contracts"))
-        .withColumn("dimension", F.lit(dimension))
+    names = [
+        F.struct(F.lit(dimension).alias("dimension"), F.col(column).alias("name"))
         for dimension, column in BREAKDOWN_DIMENSIONS.items()
     ]
-    per_sig = parts[0]
-    for part in parts[1:]:
-        per_sig = per_sig.unionByName(part)
+    named = rows.select("_sig", F.inline(F.array(*names)))
+    per_sig = named.groupBy("_sig", "dimension", "name").agg(F.count(F.lit(1)).cast("long").alias("contracts"))
     shares = share_of_total(per_sig, "contracts", ["_sig", "dimension"], "share")
     return requests.join(shares, ["_sig"], "inner").select("request_id", "dimension", "name", "contracts", "share")
 
