@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import exports, jobs, marts, refine, reports
+from procurelake.plans import exports, jobs, marts, refine, reports, reviews
 from procurelake.session import ensure_checkpoint_dir
 from procurelake.sources.tables import export_files, export_rows, page_requests
 
@@ -120,6 +120,26 @@ def repeated_contract_exports(spark: SparkSession, root: str) -> DataFrame:
     return refine.repeated_contract_exports(export_rows(spark, root), MIN_DATE)
 
 
+def unread_export_values(spark: SparkSession, root: str) -> DataFrame:
+    """Formats of amounts, offer counts and dates that refinement loses or misreads."""
+    return reviews.unread_export_values(export_rows(spark, root))
+
+
+def contract_budget_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each contract's awarded and final cost against its tender budget."""
+    return reviews.contract_budget_outcomes(export_rows(spark, root), MIN_DATE)
+
+
+def split_purchase_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose minor contracts from one authority reach the limit within a year."""
+    return reviews.split_purchase_alerts(export_rows(spark, root), MIN_DATE)
+
+
+def publication_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Days from signing a contract to its publication, per authority and year."""
+    return reviews.publication_delays(export_rows(spark, root), export_files(spark, root), MIN_DATE)
+
+
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Write the award table and six marts to a fresh folder; reconciliation rows."""
     return jobs.publish_marts(

@@ -182,9 +182,12 @@ def fill_records(
     cleaned = clean_records(chunked, corrected=corrected, keep=(CHUNK_COL,))
     fill = FILLED_COLUMNS + ([_RAW_TYPE] if corrected else [])
     if columns is not None:
-        fill = [c for c in fill if c in columns]
-        marker = F.when(F.col("titulo_del_contrato").isNotNull(), F.lit("")).alias("titulo_del_contrato")
-        cleaned = cleaned.select(FILE_COL, ORDINAL_COL, CHUNK_COL, marker, *columns)
+        wanted = [_RAW_TYPE if corrected and c == "tipo_de_contrato" else c for c in columns]
+        fill = [c for c in fill if c in wanted]
+        if "titulo_del_contrato" not in wanted:
+            marker = F.when(F.col("titulo_del_contrato").isNotNull(), F.lit("")).alias("titulo_del_contrato")
+            wanted = [marker, *wanted]
+        cleaned = cleaned.select(FILE_COL, ORDINAL_COL, CHUNK_COL, *wanted)
     filled = fill_down_groups(
         cleaned,
         FILE_COL,
@@ -195,7 +198,7 @@ def fill_records(
         chunk_rows=chunk_rows,
         chunk_col=CHUNK_COL,
     )
-    if corrected:
+    if _RAW_TYPE in filled.columns:
         filled = filled.withColumn("tipo_de_contrato", sentence_case(_RAW_TYPE)).drop(_RAW_TYPE)
     return filled
 
