@@ -9,6 +9,7 @@ if the shard had been drawn from the whole mix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 WEIGHTS = (3, 1, 2)
 # Words of the mix against words of the corpus, and the most a source may give against its size.
 TOTAL_SHARE, MAX_REPEATS = 1.5, 2
-BLOCKS = 256
-# The mix has 2 ** TREE_DEPTH shards.
-TREE_DEPTH = 5
+# The fewest blocks of a source; one whose blocks would hold more text than BLOCK_BYTES gets more.
+BLOCKS, BLOCK_BYTES = 256, 64 << 20
+# The mix has 2 ** TREE_DEPTH shards, or more if a shard would hold more text than SHARD_BYTES.
+TREE_DEPTH, SHARD_BYTES = 5, 2 << 30
 
 
 def count_words(text: Column) -> Column:
@@ -85,7 +87,7 @@ def _shards_of(drawn: DataFrame, seed: int, depth: int) -> DataFrame:
 def mix_sources(
     docs: DataFrame, output: str = "mix", seed: int = 7, weights: Sequence[float] = WEIGHTS,
     total_share: float = TOTAL_SHARE, max_repeats: int = MAX_REPEATS, depth: int = TREE_DEPTH,
-    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
+    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``docs`` with a struct ``output`` that tells what the mix takes of each document.
 
@@ -100,12 +102,15 @@ def mix_sources(
     columns stay as they are. An empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c != output]
+    n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.sum(F.octet_length(F.col(text_col))) / block_bytes))
+    counts = docs.groupBy(F.col(source_col).alias("_counted")).agg(n_blocks.alias("_blocks"))
     sized = docs.select(
         *kept,
         F.col(source_col).alias("_source"),
         F.xxhash64(F.col(id_col), F.lit(seed)).alias("_order"),
         count_words(F.col(text_col)).alias("_size"),
-    ).withColumn("_block", F.pmod("_order", F.lit(BLOCKS)))
+    ).join(counts, F.col("_source").eqNullSafe(F.col("_counted")))
+    sized = sized.withColumn("_block", F.pmod("_order", "_blocks")).drop("_counted", "_blocks")
     blocks = sized.groupBy(F.col("_source").alias("source"), F.col("_block").alias("block")).agg(
         F.sum("_size").alias("block_size")
     )
@@ -132,6 +137,11 @@ def mix_sources(
     )
 
 
+def tree_depth(text_bytes: int) -> int:
+    """Levels of the splitting tree for a corpus of ``text_bytes``, so that a task can sort a shard."""
+    return max(TREE_DEPTH, math.ceil(math.log2(max(TOTAL_SHARE * text_bytes / SHARD_BYTES, 1))))
+
+
 def first_words(text: Column, n: Column) -> Column:
     """``text`` up to the end of its ``n``-th word."""
     words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
@@ -144,14 +154,15 @@ def draw_mix(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", text_col: s
     Rows are grouped by output shard and shuffled inside it. A document taken in part keeps
     its first words, and ``length_col``, if there is one, the length of what is left.
     """
-    drawn = mix_sources(docs, "_mix", seed, id_col=id_col, text_col=text_col)
+    depth = tree_depth(docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0)
+    drawn = mix_sources(docs, "_mix", seed, depth=depth, id_col=id_col, text_col=text_col)
     drawn = drawn.select("*", F.posexplode("_mix.copies").alias("_copy", "_taken"))
     is_part = F.col("_taken.words") < F.col("_mix.size")
     columns = {text_col: F.when(is_part, first_words(F.col(text_col), F.col("_taken.words"))).otherwise(F.col(text_col))}
     if length_col in docs.columns:
         length = F.length(columns[text_col]).cast(docs.schema[length_col].dataType)
         columns[length_col] = F.when(is_part, length).otherwise(F.col(length_col))
-    drawn = drawn.repartition(1 << TREE_DEPTH, "_taken.shard")
+    drawn = drawn.repartition(1 << depth, "_taken.shard")
     drawn = drawn.sortWithinPartitions("_taken.shard", F.xxhash64(id_col, "_copy", F.lit(seed)))
     return drawn.select(*[columns[c].alias(c) if c in columns else c for c in docs.columns])
 

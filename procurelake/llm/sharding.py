@@ -1,7 +1,7 @@
 """Shuffling a corpus into shards with two passes over the data.
 
 The first pass scatters documents into buckets small enough for memory, by seeded hashes of
-their ids. The second shuffles each bucket in memory (Spark's ``shuffle`` is a Fisher-Yates
+their rows. The second shuffles each bucket in memory (Spark's ``shuffle`` is a Fisher-Yates
 shuffle) and numbers its documents; the buckets of a shard follow one another.
 """
 
@@ -38,14 +38,14 @@ def shuffle_into_shards(
     """``docs`` in shuffled order with a struct ``output`` of ``shard`` and ``slot``.
 
     ``slot`` numbers a shard's documents from 0 without gaps, in random order. Documents that
-    share an id, and those without one, share a shard and a bucket. ``size`` gives the bytes of
+    share an id, and those without one, share a shard. ``size`` gives the bytes of
     a document, by default those of its ``text`` (see :func:`document_bytes`). An existing column named ``output`` is replaced, other columns
     stay as they are. An empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c != output]
     total = docs.agg(F.sum(document_bytes(F.col("text")) if size is None else size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    bucket = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(buckets))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *kept), F.lit(buckets))
     scattered = docs.select(F.struct(*kept).alias("_row"), shard_of(F.col(id_col), shards).alias("_shard"), bucket.alias("_bucket"))
     sizes = scattered.groupBy("_shard", "_bucket").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -80,6 +80,11 @@ def test_mix_fills_every_quota(spark):
     assert drawn.columns == docs.columns
     assert drawn.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == sum(taken.values())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    # A larger corpus is dealt into more blocks and shards; the quotas stay as exact.
+    fine = mixing.mix_sources(docs, depth=7, block_bytes=10).select("source", "mix.*").groupBy("source")
+    fine = fine.agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max(F.array_max("copies.shard")).alias("shard")).collect()
+    assert all(abs(r.taken - targets[r.source]) <= 1 for r in fine) and max(r.shard for r in fine) >= 32
+    assert mixing.tree_depth(0) == mixing.tree_depth(1 << 35) == 5 and mixing.tree_depth(1 << 46) == 16
 
 
 def test_shards_are_numbered_without_gaps_and_grow_into_the_new_one(spark):
