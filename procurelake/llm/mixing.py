@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from procurelake.session import write_stage
+
 WEIGHTS = (3, 1, 2)
 # Words of the mix against words of the corpus, and the most a source may give against its size.
 TOTAL_SHARE, MAX_REPEATS = 1.5, 2
@@ -103,7 +105,9 @@ def mix_sources(
     """
     kept = [c for c in docs.columns if c != output]
     n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.sum(F.octet_length(F.col(text_col))) / block_bytes))
-    counts = docs.groupBy(F.col(source_col).alias("_counted")).agg(n_blocks.alias("_blocks"))
+    # Written first, so that Spark knows the sizes of the tables that documents are joined to
+    # and shuffles the texts only where a table is too large to broadcast.
+    counts = write_stage(docs.groupBy(F.col(source_col).alias("_counted")).agg(n_blocks.alias("_blocks")), "mix-sources")
     sized = docs.select(
         *kept,
         F.col(source_col).alias("_source"),
@@ -119,6 +123,7 @@ def mix_sources(
     shards = _shards_of(drawn, seed, depth).select(F.col("source").alias("_s"), F.col("block").alias("_b"), "shards")
     drawn = drawn.join(shards, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
     drawn = drawn.select(F.struct("source", "block").alias("_key"), F.struct("source_size", "target", "whole", "part", "shards").alias("_drawn"))
+    drawn = write_stage(drawn, "mix-blocks")
     mixed = sized.join(drawn, F.col("_source").eqNullSafe(F.col("_key.source")) & (F.col("_block") == F.col("_key.block")))
     order = Window.partitionBy("_source", "_block").orderBy("_order", id_col, "_size")
     before = F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
