@@ -17,6 +17,12 @@ from pyspark.sql import functions as F
 # The least length of a candidate, and the words kept from before it.
 LEAST_LENGTH, WORDS_BEFORE = 16, 3
 TREES, DEPTH, SEED = 40, 6, 7
+_RUN, _PADDED = "[A-Za-z0-9+/_-]", "(?![A-Za-z0-9+/_=-])"
+# A whole run with a digit; what pads it counts towards its length.
+_CANDIDATE = (
+    f"(?<!{_RUN})(?={_RUN}*[0-9])(?:{_RUN}{{{LEAST_LENGTH},}}(?:={{1,2}}{_PADDED})?"
+    f"|{_RUN}{{{LEAST_LENGTH - 1}}}={{1,2}}{_PADDED}|{_RUN}{{{LEAST_LENGTH - 2}}}=={_PADDED})"
+)
 
 # Frequent parts of names and sentences; a string made of them is rarely random.
 DICTIONARY = (
@@ -44,33 +50,45 @@ FEATURES = [
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """Every string of ``docs`` that could be a credential.
 
-    A candidate is a run of at least :data:`LEAST_LENGTH` letters, digits and ``+/_=-`` with a
-    digit in it; a word holds at most one. Returns ``doc_id``, ``path``, ``word`` (the number of
-    the word it is in, from 0), ``value``, ``before`` and ``after`` (neighbouring words, with the
-    rest of its own word before it). Null and empty texts have none. Other columns are ignored.
+    A candidate is a run of at least :data:`LEAST_LENGTH` letters, digits and ``+/_-`` with a
+    digit in it, and the ``=`` that pad it at its end. Any other ``=`` parts a name from its
+    value. Returns ``doc_id``, ``path``, ``word`` (the number of the word it is in, from 0; a
+    word can hold several), ``value``, ``before`` and ``after``. ``before`` is the text of its
+    own word since the candidate before it, with that one if it is the name of this; the first
+    of a word also has the words before. ``after`` is the next word, for the last of a word.
+    Null and empty texts have none. Other columns are ignored.
     """
-    run = rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}"
     words = docs.select(
         F.col(id_col).alias("doc_id"), F.col(path_col).cast("string").alias("path"), F.split(F.col(text_col), r"\s+").alias("words")
     )
 
     def could_be(word: Column) -> Column:
-        return (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & word.rlike(run)
+        return (F.length(word) >= LEAST_LENGTH) & word.rlike("[0-9]") & word.rlike(_CANDIDATE)
+
+    def inside(i: Column) -> Column:
+        """The candidates of word ``i``."""
+        # \\G lets each match start only where the last one ended, so a long word is read once.
+        parts = [F.regexp_extract_all(F.get("words", i), F.lit(rf"(?s)\G(.*?)({_CANDIDATE})"), F.lit(group)) for group in (1, 2)]
+        first = F.greatest(i - WORDS_BEFORE, F.lit(0))
+        earlier = F.concat(F.array_join(F.slice("words", first + 1, i - first), " "), F.lit(" "))
+
+        def candidate(part: Column, at: Column) -> Column:
+            named = part["gap"].rlike("^[\"'`]?[=:]")
+            return F.struct(
+                i.alias("word"),
+                part["value"].alias("value"),
+                F.concat(F.when(at == 0, earlier).when(named, part["last"]).otherwise(""), part["gap"]).alias("before"),
+                F.when(part["next"].isNull(), F.coalesce(F.get("words", i + 1), F.lit(""))).otherwise("").alias("after"),
+            )
+
+        last = F.concat(F.array(F.lit("")), parts[1])
+        following = F.slice(parts[1], F.lit(2), F.size(parts[1]))
+        zipped = F.arrays_zip(parts[0].alias("gap"), parts[1].alias("value"), last.alias("last"), following.alias("next"))
+        return F.transform(F.filter(zipped, lambda part: part["value"].isNotNull()), candidate)
 
     at = F.filter(F.transform("words", lambda word, i: F.when(could_be(word), i)), lambda i: i.isNotNull())
-    found = words.where(F.exists("words", could_be)).withColumn("word", F.explode(at))
-    own = F.get("words", F.col("word"))
-    first = F.greatest(F.col("word") - WORDS_BEFORE, F.lit(0))
-    earlier = F.slice("words", first + 1, F.col("word") - first)
-    value = F.regexp_extract(own, f"({run})", 1)
-    return found.select(
-        "doc_id",
-        "path",
-        "word",
-        value.alias("value"),
-        F.concat_ws(" ", F.array_join(earlier, " "), F.regexp_extract(own, f"^(.*?){run}", 1)).alias("before"),
-        F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"),
-    ).where(F.col("value").rlike("[0-9]"))
+    found = words.where(F.exists("words", could_be)).select("doc_id", "path", F.explode(F.flatten(F.transform(at, inside))).alias("found"))
+    return found.select("doc_id", "path", "found.*")
 
 
 def with_features(findings: DataFrame) -> DataFrame:

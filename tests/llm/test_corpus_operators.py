@@ -176,3 +176,21 @@ def test_secrets_are_told_from_checksums(spark):
     model = secrets.train_filter(labelled.where("doc_id < 120"))
     judged = secrets.judge_findings(found.where("doc_id >= 120"), model).collect()
     assert len(judged) == 80 and all(r.is_secret == bool(r.doc_id % 2) for r in judged)
+
+
+def test_every_secret_of_an_unspaced_word_is_found(spark):
+    # Made-up credentials.
+    one, two, padded = "0123456789abcdef0123", "Zx81Zx82Zx83Zx84Zx85", "abcdefghijk123=="
+    texts = [
+        f'{{"aws_secret_access_key":"{one}","note":"{two}"}}',
+        f"see https://a.example/?token={one}&other={two} there",
+        f"then AWS_SECRET_ACCESS_KEY={one}\nS3_SECRET_ACCESS_KEY={padded} end",
+        "no_digits_in_this_name=short1 " + "é" * 200_000 + "a" * 200_000,
+    ]
+    docs = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.value): r for r in secrets.find_candidates(docs).collect()}
+    assert set(found) == {(0, one), (0, two), (1, one), (1, two), (2, one), (2, "S3_SECRET_ACCESS_KEY"), (2, padded)}
+    assert found[0, one].before.endswith('"aws_secret_access_key":"') and found[0, two].before == '","note":"'
+    assert found[1, one].before == "see https://a.example/?token=" and found[1, two].before == "&other="
+    assert found[2, one].before == "then AWS_SECRET_ACCESS_KEY=" and found[2, padded].before == "S3_SECRET_ACCESS_KEY="
+    assert (found[1, one].after, found[1, two].after, found[2, padded].after) == ("", "there", "end")
