@@ -6,6 +6,7 @@ templates it may hold; the share of a template's shingles found around the windo
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -126,11 +127,11 @@ class TemplateIndex:
         return (values + np.arange(len(values), dtype=np.uint32)[:, None] * np.uint32(40503)) & np.uint32(_FILTER_SLOTS - 1)
 
     def search(self, found: np.ndarray) -> dict[str, tuple[float, int]]:
-        """Per licence in a text's shingles the largest containment and the shingle it is near.
+        """Per licence in a text's shingles the containment and first shingle of its best passage.
 
         Where passages of several licences overlap, as those of two versions do, the template
         held best counts, and of these the longest."""
-        matches: set[tuple[float, int, int, int, str]] = set()
+        places: set[tuple[int, int, int]] = set()
         top = max(self.bands, default=-1)
         for start in range(0, len(found), _SEGMENT):
             part = found[start : start + _SEGMENT + (2 << max(top, 0))]
@@ -152,16 +153,46 @@ class TemplateIndex:
                 }
                 for at, template in likely:
                     first = max(0, at * size - size // 2)
-                    near = part[first : (at + 2) * size + size // 2]
-                    held = float(np.isin(self.sets[template], near).mean())
-                    if held >= self.containment:
-                        matches.add((-held, -len(self.sets[template]), start + first, start + first + len(near), self.names[template]))
+                    places.add((template, start + first, min(start + (at + 2) * size + size // 2, start + len(part))))
+        return self._passages(found, places)
+
+    def _passages(self, found: np.ndarray, places: set[tuple[int, int, int]]) -> dict[str, tuple[float, int]]:
+        """The licences held at ``places`` (template, first and last shingle), best passages first.
+
+        Each shingle belongs to one passage. A place is looked at again after its best passage
+        is taken, so licences that stand close together, or repeat, are all seen."""
+        free = np.ones(len(found), bool)
+
+        def best_at(template: int, first: int, last: int) -> tuple | None:
+            wanted, near = self.sets[template], found[first:last]
+            hits = np.isin(near, wanted) & free[first:last]
+            held = len(np.unique(near[hits])) / len(wanted)
+            if held < self.containment:
+                return None
+            # The stretch of the template's length with most of its shingles, without loose ends.
+            size = min(len(wanted), len(near))
+            sums = np.concatenate([[0], np.cumsum(hits)])
+            inside = sums[size:] - sums[:-size]
+            at = int(np.argmax(inside))
+            score = np.concatenate([[0], np.cumsum(np.where(hits[at : at + size], 1, -1))])
+            end = int(np.argmax(score - np.minimum.accumulate(score)))
+            begin = end - int(np.argmin(score[end::-1]))
+            share = int(inside[at]) / len(wanted)
+            return -share, -held, -len(wanted), first + at + begin, first + at + end, (template, first, last)
+
+        queue = [match for place in places if (match := best_at(*place))]
+        heapq.heapify(queue)
         best: dict[str, tuple[float, int]] = {}
-        taken: list[tuple[int, int, str]] = []
-        for held, _, first, last, name in sorted(matches):
-            if name not in best and all(last <= f or first >= e or name == n for f, e, n in taken):
-                best[name] = (-held, first)
-                taken.append((first, last, name))
+        while queue:
+            match = heapq.heappop(queue)
+            _, held, _, begin, end, place = match
+            now = best_at(*place)
+            if now == match:
+                best.setdefault(self.names[place[0]], (-held, begin))
+                free[begin:end] = False
+                now = best_at(*place)
+            if now:
+                heapq.heappush(queue, now)
         return best
 
 
@@ -173,7 +204,7 @@ def find_licenses(
 
     A licence is found where at least ``containment`` of the five-word shingles of one of its
     templates stand together. Returns ``doc_id``, ``license``, ``containment`` and ``word`` (the
-    number of a word near the start of the passage, from 0). A template of fewer than five
+    number of the first word of the passage, from 0). A template of fewer than five
     words is one shingle and only found as a whole text. Null and empty texts state none.
     Rows that repeat a document repeat its licences. Other columns are ignored.
     """

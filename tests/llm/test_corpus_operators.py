@@ -148,6 +148,15 @@ def test_licences_are_found_inside_long_texts(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0"), (7, "ISC")]
 
 
+def test_licences_that_stand_close_together_are_all_found(spark):
+    text = {name: max(texts, key=len) for name, texts in licenses.TEMPLATES.items()}
+    stated = [["MIT", "Apache-2.0"], ["MIT", "BSD"], ["ISC", "MIT", "GPL-2.0"], ["GPL-3.0", "GPL-2.0"], ["GPL-3.0", "GPL-3.0"], [*text]]
+    rows = [(i, "Some words first. " + "\n".join(text[name] for name in names)) for i, names in enumerate(stated)]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == sorted((i, name) for i, names in enumerate(stated) for name in set(names))
+    assert {r.word for r in found if (r.doc_id, r.license) in {(0, "MIT"), (1, "MIT"), (2, "ISC")}} == {3}
+
+
 def test_toxicity_is_learnt_from_positive_examples(spark):
     rng = random.Random(3)
     rows = []
