@@ -20,9 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicate texts."""
-    groups = jaccard_join.near_duplicate_texts(docs)
-    return docs.join(groups.where(~F.col("kept")), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicate texts, also of rows that share an id or have none."""
+    # Written first, because a row's number is only the same in all uses once it is stored.
+    rows = write_stage(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = jaccard_join.near_duplicate_texts(rows, id_col="_row")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

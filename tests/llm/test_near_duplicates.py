@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_near_duplicates
 from procurelake.llm import jaccard_join, linking, vector_join
 from procurelake.session import StageTables, ensure_checkpoint_dir
 
@@ -57,6 +58,14 @@ def test_texts_without_ids_and_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.n_links, r.kept) for r in got) == [(0, 0, True), (0, 0, True), (4, 0, True)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, "the same row loaded again")] * 20 + [(None, "a copy without any id")] * 5 + [(2, "one id and two texts"), (2, "another text under this id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted({text for _, text in rows})
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     for n, least in jaccard_join.least_matches(0.8, 1e-4):
         lost = sum(math.comb(n, m) * 0.8**m * 0.2 ** (n - m) for m in range(least))
