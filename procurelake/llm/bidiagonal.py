@@ -145,24 +145,28 @@ def right_vectors(diagonal: np.ndarray, above: np.ndarray, values: np.ndarray) -
     """Right singular vectors, as columns, for squared singular ``values``, largest first.
 
     Vectors of close values are made orthogonal to each other. For values equal to the last
-    digit, twists at other places give the further vectors.
+    digit, twists at other places give the further vectors; the one that fits best is taken.
     """
-    vectors = np.zeros((len(diagonal), len(values)))
+    size = len(diagonal)
+    vectors = np.zeros((size, len(values)))
+    band = np.diag(diagonal) + np.diag(above, 1)
+    enough = 4 * size * _EPS * (values[0] or 1.0)
     start = 0
     for j, value in enumerate(values):
         if j and values[j - 1] - value > 1e-3 * values[j - 1]:
             start = j
         close = vectors[:, start:j]
         down, up, meet = _twisted(diagonal, above, value)
-        best = -1.0
+        least = math.inf
         for at in np.argsort(np.abs(meet), kind="stable"):
             vector = _vector(down, up, at)
             for _ in range(2):
                 vector = vector - close @ (close.T @ vector)
-            left = float(np.linalg.norm(vector))
-            if left > best:
-                best, vectors[:, j] = left, vector / (left or 1.0)
-            if left > 0.1:
+                vector /= np.linalg.norm(vector) or 1.0
+            wrong = float(np.linalg.norm(band.T @ (band @ vector) - value * vector))
+            if wrong < least and vector.any():
+                least, vectors[:, j] = wrong, vector
+            if least <= enough:
                 break
     return vectors
 

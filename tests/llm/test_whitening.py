@@ -22,6 +22,7 @@ MATRICES = {
     "few rows": np.vstack([TALL[:7], np.zeros((13, 20))]),
     "graded": TALL * 10.0 ** -np.arange(20),
     "two equal blocks": np.kron(np.eye(2), TALL[:10, :10]),
+    "equal blocks": np.kron(np.eye(5), TALL[20:30, :8]),
     "small numbers": TALL * 1e-140,
 }
 
