@@ -21,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procurelake.functions.cleanse import row_digest
 from procurelake.session import write_stage
 
 # Ordinals per chunk. A task then sorts and scans at most this many records of one file
@@ -175,14 +176,15 @@ def number_within_keys(
     without sending a whole key to one task: records are numbered within
     ``(keys, split_cols)`` and shifted by the number of records of the same key in the
     splits that sort before. The offsets come from a count per ``(keys, splits)``, which is
-    aggregated map-side and is far smaller than the records.
+    aggregated map-side and is far smaller than the records. Keys are compared by a 128-bit
+    digest, so that long titles are neither sorted nor joined.
 
     ``split_cols`` must make the split small: for export records, the file and the
     chunk of the ordinal.
     """
     keys, split_cols = list(keys), list(split_cols)
     key = "_nk_key"
-    base = df.withColumn(key, F.struct(*[F.col(k) for k in keys]))
+    base = df.withColumn(key, row_digest(*keys))
     local = Window.partitionBy(key, *split_cols).orderBy(order_col)
     out = base.withColumn("_nk_local", F.row_number().over(local))
 

@@ -1,7 +1,7 @@
 """Every job as a function of ``(spark, root)`` over the landing tables under ``root``.
 
-``root`` holds ``export_rows.parquet``, ``export_files.parquet`` and
-``page_requests.parquet``. Each function reads what it needs, runs the job with its
+``root`` holds ``export_rows.parquet``, ``export_files.parquet``, ``page_requests.parquet``
+and ``statistics_requests.parquet``. Each function reads what it needs, runs the job with its
 default parameters and returns the result as a lazy DataFrame. Parameters other than the
 defaults are available through the job functions in the other ``plans`` modules.
 
@@ -17,9 +17,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from procurelake.plans import exports, jobs, marts, refine, reports, reviews
+from procurelake.plans import (
+    exports,
+    history,
+    identity,
+    jobs,
+    markets,
+    marts,
+    refine,
+    reports,
+    reviews,
+    statistics,
+    title_search,
+)
 from procurelake.session import ensure_checkpoint_dir
-from procurelake.sources.tables import export_files, export_rows, page_requests
+from procurelake.sources.tables import export_files, export_rows, page_requests, statistics_requests
 
 # Defaults of the published site.
 MIN_DATE = refine.DEFAULT_MIN_DATE
@@ -140,6 +152,31 @@ def publication_delays(spark: SparkSession, root: str) -> DataFrame:
     return reviews.publication_delays(export_rows(spark, root), export_files(spark, root), MIN_DATE)
 
 
+def company_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each tax id with the id its company is most often awarded under."""
+    return identity.company_identity_groups(export_rows(spark, root), MIN_DATE)
+
+
+def contract_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every published state of each contract with the days it was valid."""
+    return history.contract_history(export_rows(spark, root), export_files(spark, root))
+
+
+def single_offer_tenders(spark: SparkSession, root: str) -> DataFrame:
+    """Open tenders that drew a single offer, per authority and year."""
+    return markets.single_offer_tenders(export_rows(spark, root), MIN_DATE)
+
+
+def authority_spending_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of months over which an authority's spending kept its level."""
+    return markets.authority_spending_shifts(export_rows(spark, root), export_files(spark, root), MIN_DATE)
+
+
+def companies_winning_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of companies that win the same contracts more often than chance."""
+    return markets.companies_winning_together(export_rows(spark, root), MIN_DATE)
+
+
 def publish_marts(spark: SparkSession, root: str) -> DataFrame:
     """Write the award table and six marts to a fresh folder; reconciliation rows."""
     return jobs.publish_marts(
@@ -218,6 +255,11 @@ def searched_companies(spark: SparkSession, root: str) -> DataFrame:
     return reports.searched_companies(all_companies(spark, root), page_requests(spark, root))
 
 
+def contract_title_search(spark: SparkSession, root: str) -> DataFrame:
+    """The contracts whose titles fit each logged search best."""
+    return title_search.contract_title_search(export_rows(spark, root), page_requests(spark, root), MIN_DATE)
+
+
 def random_companies(spark: SparkSession, root: str) -> DataFrame:
     """Ten seeded random companies with more than five name spellings."""
     return reports.random_companies(marts.all_companies(_awards(spark, root)), SAMPLE_SEED)
@@ -327,6 +369,17 @@ def publication_types(spark: SparkSession, root: str) -> DataFrame:
     return reports.publication_types(_by_date(spark, root))
 
 
+def answer_statistics_requests(spark: SparkSession, root: str) -> DataFrame:
+    """All series of every logged statistics request."""
+    return statistics.answer_statistics_requests(_by_date(spark, root), statistics_requests(spark, root))
+
+
+def award_size_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Companies and median award of every logged statistics request, from stored daily sketches."""
+    profiles = _written(statistics.daily_award_profiles(_awards(spark, root), AS_OF), "award-profiles")
+    return statistics.award_size_profiles(profiles, statistics_requests(spark, root))
+
+
 def _series(grain: str, dimension: str | None = None, measure: str | None = None):
     def run(spark: SparkSession, root: str) -> DataFrame:
         return reports.time_series(_by_date(spark, root), grain, dimension, measure)
@@ -369,6 +422,6 @@ def assign_export_periods(spark: SparkSession, root: str) -> DataFrame:
 
 def capped_exports(spark: SparkSession, root: str) -> DataFrame:
     """Export label, over-cap flag and row number of every award under the default cap."""
-    capped = exports.capped_exports(_refined(spark, root))
+    capped = _written(exports.capped_exports(_refined(spark, root)), "labelled-awards")
     jobs.write_capped_exports(capped, fresh_folder(spark, "capped-exports"))
     return exports.capped_export_index(capped)

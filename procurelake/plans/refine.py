@@ -344,7 +344,7 @@ def repeated_contract_exports(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE)
     """
     is_kept = F.coalesce(kept(min_date), F.lit(False))
     per_file = (
-        fill_records(raw)
+        fill_records(raw, columns=[*LOT_KEYS, "fecha_del_contrato", "importe_total"])
         .where(F.col("titulo_del_contrato").isNotNull())
         .groupBy(*LOT_KEYS, FILE_COL)
         .agg(

@@ -20,7 +20,7 @@ MINOR_LIMIT, MINOR_WORKS_LIMIT = 15_000, 40_000
 WINDOW_DAYS = 365
 
 
-def _titled_awards(raw: DataFrame, min_date: str, columns: list[str], corrected: bool = True) -> DataFrame:
+def titled_awards(raw: DataFrame, min_date: str, columns: list[str], corrected: bool = True) -> DataFrame:
     """The awards refinement keeps whose contract has a title, with their file and exact money."""
     needed = [*LOT_KEYS, "fecha_del_contrato", "importe_total", *columns]
     return fill_records(raw, corrected=corrected, columns=needed).where(
@@ -28,6 +28,18 @@ def _titled_awards(raw: DataFrame, min_date: str, columns: list[str], corrected:
     )
 
 
+def of_last_file(per_file: DataFrame) -> DataFrame:
+    """The rows of each contract's last file by name.
+
+    ``per_file`` has the contract's columns and its file, and is read twice: pass a stored table.
+    """
+    last = per_file.groupBy(*[F.col(c).alias(f"_{c}") for c in LOT_KEYS]).agg(F.max(FILE_COL).alias("_file"))
+    same = F.col(FILE_COL) == F.col("_file")
+    for c in LOT_KEYS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
+    return per_file.join(last, same, "left_semi")
+
+
 def contract_budget_outcomes(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
     """What each contract was awarded for and cost in the end, against its tender budget.
 
@@ -36,7 +48,7 @@ def contract_budget_outcomes(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -
     its percentage of the budget, NULL without a positive budget. Where the awards of a contract
     differ, the smallest authority name and the largest budget hold.
     """
-    awards = _titled_awards(
+    awards = titled_awards(
         raw, min_date, ["adjudicador", "presupuesto_de_licitacion", "nif_del_adjudicatario", "importe_de_adjudicacion"]
     )
     # Companies are counted by grouping on them first: no task gathers a set of tax ids.
@@ -85,7 +97,7 @@ def split_purchase_alerts(
     ``window_end`` is their last day, the earliest on ties.
     """
     buyer = ["adjudicador", "nif_del_adjudicatario", "tipo_de_contrato"]
-    awards = _titled_awards(raw, min_date, ["tipo_de_publicacion", *buyer])
+    awards = titled_awards(raw, min_date, ["tipo_de_publicacion", *buyer])
     awards = awards.withColumn("tipo_de_contrato", map_contract_type("tipo_de_contrato"))
     per_file = write_stage(
         awards.groupBy(*LOT_KEYS, FILE_COL, "tipo_de_publicacion", *buyer).agg(
@@ -93,18 +105,14 @@ def split_purchase_alerts(
         ),
         "contract-purchases",
     )
-    last = per_file.groupBy(*[F.col(c).alias(f"_{c}") for c in LOT_KEYS]).agg(F.max(FILE_COL).alias("_file"))
-    same = F.col(FILE_COL) == F.col("_file")
-    for c in LOT_KEYS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_{c}"))
     cap = F.when(F.col("tipo_de_contrato") == "Obras", F.lit(works_limit)).otherwise(F.lit(limit)).cast("decimal(20,2)")
     minor = (
-        per_file.where(
+        of_last_file(per_file)
+        .where(
             (F.col("tipo_de_publicacion") == publication_type)
             & F.col("adjudicador").isNotNull()
             & F.col("nif_del_adjudicatario").isNotNull()
         )
-        .join(last, same, "left_semi")
         .where((F.col("amount") > 0) & (F.col("amount") < cap))
     )
     # One row per day first, so that the window of a busy buyer is bounded by the calendar.
@@ -136,7 +144,7 @@ def publication_delays(raw: DataFrame, export_files: DataFrame, min_date: str =
     and left out, as are awards of files missing in ``export_files``.
     """
     contract = ["adjudicador", *LOT_KEYS]
-    awards = _titled_awards(raw, min_date, ["adjudicador"], corrected=False)
+    awards = titled_awards(raw, min_date, ["adjudicador"], corrected=False)
     per_file = awards.groupBy(*contract, FILE_COL).agg(F.min("fecha_del_contrato").alias("signed"))
     dated = (
         per_file.join(export_files.select(FILE_COL, "period_start", "period_end"), FILE_COL)

@@ -62,3 +62,8 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
 def page_requests(spark: SparkSession, root: str) -> DataFrame:
     """One row per report request logged by the published site."""
     return read_table(spark, root, "page_requests")
+
+
+def statistics_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per logged request of the statistics page."""
+    return read_table(spark, root, "statistics_requests")

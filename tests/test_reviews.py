@@ -16,7 +16,8 @@ def records(spark, *rows):
         "pub": "tipo_de_publicacion", "auth": "entidad_adjudicadora", "case": "no_expediente", "ref": "referencia",
         "title": "titulo_del_contrato", "type": "tipo_de_contrato", "budget": "presupuesto_de_licitacion",
         "nif": "nif_del_adjudicatario", "award": "importe_de_adjudicacion", "modified": "importe_de_las_modificaciones",
-        "offers": "no_de_ofertas", "date": "fecha_del_contrato",
+        "offers": "no_de_ofertas", "date": "fecha_del_contrato", "name": "adjudicatario", "status": "estado",
+        "procedure": "procedimiento_de_adjudicacion",
     }
     full = [{"filename": f, "row_number": n} | {short[k]: v for k, v in cells.items()} for f, n, cells in rows]
     values = [tuple(row.get(c) for c in RAW_COLUMNS) for row in full]
