@@ -113,12 +113,14 @@ def with_features(findings: DataFrame) -> DataFrame:
     return findings.select("*", *[columns[name].cast("double").alias(f"feature_{name}") for name in FEATURES])
 
 
-def train_filter(labelled: DataFrame) -> PipelineModel:
+def train_filter(labelled: DataFrame) -> PipelineModel | None:
     """A random forest from findings with a ``label``: 1 for a real credential, 0 for a false alarm.
 
     ``labelled`` has the columns of :func:`find_candidates` but for ``doc_id`` and ``word``; rows
-    without a label are left out. Both labels must occur.
+    without a label are left out. Without examples of both labels there is nothing to learn, and no model.
     """
+    if labelled.where("label is not null").select("label").distinct().count() < 2:
+        return None
     rows = with_features(labelled.where("label is not null").withColumn("label", F.col("label").cast("double")))
     forest = RandomForestClassifier(
         numTrees=TREES, maxDepth=DEPTH, seed=SEED, featuresCol="features", probabilityCol="probabilities"
@@ -127,16 +129,19 @@ def train_filter(labelled: DataFrame) -> PipelineModel:
     return Pipeline(stages=[assemble, forest]).fit(rows)
 
 
-def judge_findings(findings: DataFrame, model: PipelineModel) -> DataFrame:
+def judge_findings(findings: DataFrame, model: PipelineModel | None) -> DataFrame:
     """The findings with ``score``, the forest's probability of a real credential, and
     ``is_secret`` (at least 0.5). Values are replaced by their SHA-256, so that reports do not
-    spread the credentials they are about."""
-    judged = model.transform(with_features(findings))
+    spread the credentials they are about. Without a model every finding scores 0."""
+    if model is None:
+        judged = findings.withColumn("score", F.lit(0.0))
+    else:
+        judged = model.transform(with_features(findings)).withColumn("score", vector_to_array("probabilities")[1])
     return judged.select(
         "doc_id",
         "path",
         "word",
         F.length("value").alias("length"),
         F.sha2("value", 256).alias("value_sha256"),
-        vector_to_array("probabilities")[1].alias("score"),
+        "score",
     ).withColumn("is_secret", F.col("score") >= 0.5)
