@@ -20,10 +20,10 @@ from procurelake.llm.words import split_words
 from procurelake.session import StageTables
 
 CUT_OFF = 0.3
-# Bounds of the training sample (expected numbers of texts) and of the model's vocabulary.
-TOXIC_SAMPLE, UNLABELLED_SAMPLE, VOCABULARY = 3000, 9000, 5000
-# A feature is learnt only if at least so many toxic examples hold it, and so many times as
-# often as unlabelled texts do.
+# Bounds of the training sample (expected numbers of texts).
+TOXIC_SAMPLE, UNLABELLED_SAMPLE = 3000, 9000
+# A feature is learnt if at least so many toxic examples hold it, and so many times as often as
+# unlabelled texts do. The sample bounds how many there are.
 LEAST_EXAMPLES, LEAST_LIFT = 5, 4.0
 # Lengths, in characters, of the word beginnings learnt besides whole words.
 BEGINNINGS = range(5, 10)
@@ -131,7 +131,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("other")
         )
         lift = (F.col("toxic") / sizes[True]) / ((F.col("other") + 1) / sizes[False])
-        chosen = held.where((F.col("toxic") >= LEAST_EXAMPLES) & (lift >= LEAST_LIFT)).orderBy(lift.desc(), "word").limit(VOCABULARY)
+        chosen = held.where((F.col("toxic") >= LEAST_EXAMPLES) & (lift >= LEAST_LIFT)).orderBy("word")
         vocabulary = [row.word for row in chosen.select("word").collect()]
         known = F.array_intersect("words", F.lit(vocabulary) if vocabulary else F.array().cast("array<string>"))
         rows = sample.select("toxic", known.alias("words")).collect()
