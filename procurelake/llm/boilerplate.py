@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from procurelake.llm.linking import lookup
 from procurelake.session import StageTables, write_stage
 
-# A line is boilerplate when more than this share of its site's pages hold it, and at least
-# so many pages: on a site of one or two pages every line would be frequent.
-MAX_RATIO, LEAST_PAGES = 0.3, 3
+# A line is boilerplate when more than this share of its site's pages hold it, and more than one page.
+MAX_RATIO, LEAST_PAGES = 0.3, 2
 
-_UNSEEN = r"(?is)<(script|style|template)\b.*?</\1\s*>|<!--.*?-->"
+# What is never closed reaches to the end of the page, as in browsers; so no text is searched twice.
+_UNSEEN = r"(?is)<(script|style|template)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
 _BREAKS = (
     r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|footer|form|h[1-6]|head|header|hr|html|li|main"
-    r"|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"
+    r"|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*(?:>|\z)"
 )
 
 
