@@ -168,8 +168,10 @@ def near_duplicate_texts(
         sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("shingles").alias("size"))
         chunks = F.greatest(F.ceil(F.col("n") / CHUNK_TEXTS), F.ceil(F.col("size") / CHUNK_SHINGLES), F.lit(1))
         members = lookup(groups, sizes, "component", "n").withColumn("parts", F.least(chunks, "n"))
-        # The texts are shuffled once, at every size: the members grow with them.
-        compared = in_chunk_pairs(members.join(texts.hint("merge"), "id"), F.col("parts"), "id").select(
+        # The texts are shuffled once, at every size: the members grow with them. Of repeated
+        # rows one is compared; the others are counted as its copies.
+        members = members.join(texts.hint("merge"), "id").dropDuplicates(["id"])
+        compared = in_chunk_pairs(members, F.col("parts"), "id").select(
             "component", "left_chunk", "right_chunk", "chunk", "id", "copies", "text"
         )
         found = compared.groupBy("component", "left_chunk", "right_chunk").applyInPandas(
