@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHARDS = 40
 BUCKET_BYTES = 32 << 20
@@ -33,20 +34,22 @@ def document_bytes(text: Column) -> Column:
 
 def shuffle_into_shards(
     docs: DataFrame, shards: int = SHARDS, seed: int = 7, bucket_bytes: int = BUCKET_BYTES,
-    output: str = "place", id_col: str = "doc_id", size: Column | None = None,
+    output: str = "place", id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """``docs`` in shuffled order with a struct ``output`` of ``shard`` and ``slot``.
 
     ``slot`` numbers a shard's documents from 0 without gaps, in random order. Documents that
-    share an id, and those without one, share a shard. ``size`` gives the bytes of
-    a document, by default those of its ``text`` (see :func:`document_bytes`). An existing column named ``output`` is replaced, other columns
-    stay as they are. An empty table gives an empty result.
+    share an id, and those without one, share a shard. An existing column named ``output`` is
+    replaced, other columns stay as they are. An empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c != output]
-    total = docs.agg(F.sum(document_bytes(F.col("text")) if size is None else size)).first()[0] or 0
+    # Maps cannot be sorted or hashed, so they travel as their entries.
+    maps = {c for c in kept if isinstance(docs.schema[c].dataType, T.MapType)}
+    packed = [F.map_entries(c).alias(c) if c in maps else F.col(c) for c in kept]
+    total = docs.agg(F.sum(document_bytes(F.col(text_col)))).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *kept), F.lit(buckets))
-    scattered = docs.select(F.struct(*kept).alias("_row"), shard_of(F.col(id_col), shards).alias("_shard"), bucket.alias("_bucket"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *packed), F.lit(buckets))
+    scattered = docs.select(F.struct(*packed).alias("_row"), shard_of(F.col(id_col), shards).alias("_shard"), bucket.alias("_bucket"))
     sizes = scattered.groupBy("_shard", "_bucket").agg(F.count("*").alias("_n"))
     earlier = Window.partitionBy("_shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = sizes.select("_shard", "_bucket", (F.sum("_n").over(earlier) - F.col("_n")).alias("_start"))
@@ -59,20 +62,18 @@ def shuffle_into_shards(
     )
     placed = filled.select("_shard", "_start", F.posexplode(F.shuffle("_rows", F.lit(seed))).alias("_at", "_row"))
     place = F.struct(F.col("_shard").alias("shard"), (F.col("_start") + F.col("_at")).alias("slot"))
-    return placed.select("_row.*", place.alias(output))
+    row = [F.map_from_entries(f"_row.{c}").alias(c) if c in maps else F.col("_row")[c].alias(c) for c in kept]
+    return placed.select(*row, place.alias(output))
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The shard and slot of every document of the ``documents`` table under ``root``."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select(
+    """Size, checksum, shard and slot of every document of the ``documents`` table under ``root``,
+    read from the shuffled documents."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    return shuffle_into_shards(docs).select(
         "doc_id",
         document_bytes(F.col("text")).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-    )
-    return shuffle_into_shards(docs, size=F.col("size")).select(
-        "doc_id",
-        "size",
-        "text_crc32",
         F.lit("key").alias("law"),
         "place.shard",
         "place.slot",
