@@ -1,10 +1,11 @@
 """Mixing the sources of a corpus to target weights.
 
 Each source gets a number of words to give. Its documents are dealt into blocks by a seeded
-hash, and its quota is filled with whole blocks in a random order. The blocks drawn are then
-split between output shards down a binary tree: every node sends a random half of its blocks
-to each side, so the sources' block counts in any shard are multivariate hypergeometric, as
-if the shard had been drawn from the whole mix.
+hash, and the target becomes a quota of whole blocks. A binary tree divides the quotas of all
+sources between the output shards: each node sends a random half of its quota to either side,
+so the sources' shares of a shard are multivariate hypergeometric, as if the shard had been
+drawn from the whole mix. The blocks of a source, in a random order, then fill its quotas.
+Documents are never cut.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from procurelake.session import write_stage
+from procurelake.operators.ordered import number_within_keys
+from procurelake.session import StageTables, write_stage
 
 WEIGHTS = (3, 1, 2)
 # Words of the mix against words of the corpus, and the most a source may give against its size.
 TOTAL_SHARE, MAX_REPEATS = 1.5, 2
 # The fewest blocks of a source; one whose blocks would hold more text than BLOCK_BYTES gets more.
-BLOCKS, BLOCK_BYTES = 256, 64 << 20
+BLOCKS, BLOCK_BYTES = 512, 64 << 20
 # The mix has 2 ** TREE_DEPTH shards, or more if a shard would hold more text than SHARD_BYTES.
 TREE_DEPTH, SHARD_BYTES = 5, 2 << 30
 
@@ -56,123 +58,105 @@ def source_targets(
     return levelled.select("source", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
 
 
-def _blocks_drawn(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Per block how often it is drawn whole, and the words taken once more from it in part."""
-    drawn = blocks.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-    passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    order = Window.partitionBy("source").orderBy(F.xxhash64("block", F.lit(seed)), "block")
-    before = F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("block_size")
-    drawn = drawn.withColumn("passes", passes.cast("int"))
-    drawn = drawn.withColumn("rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long") - before)
-    whole = (F.col("rest") >= F.col("block_size")) & (F.col("block_size") > 0)
-    return drawn.select(
-        "source", "block", "source_size", "target",
-        (F.col("passes") + whole.cast("int")).alias("whole"),
-        F.when((F.col("rest") > 0) & ~whole, F.col("rest")).otherwise(0).alias("part"),
-    )
+def block_quotas(blocks: DataFrame, targets: DataFrame, max_repeats: int, seed: int) -> DataFrame:
+    """The draws that fill each source's quota: ``source``, ``block`` and ``draw``, numbered from 1.
+
+    A source's blocks are drawn in a random order, again from the start when all are used. The
+    quota ends where the words drawn come nearest to ``target``. Blocks without words are drawn
+    at most once from a source without any.
+    """
+    times = F.explode(F.sequence(F.lit(1), F.lit(max_repeats))).alias("time")
+    drawn = blocks.select("source", "block", "block_size", times).join(targets, "source")
+    order = Window.partitionBy("source").orderBy("time", F.xxhash64("block", "time", F.lit(seed)), "block")
+    upto = F.sum("block_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    drawn = drawn.withColumns({"draw": F.row_number().over(order), "middle": upto - F.col("block_size") / 2})
+    fits = (F.col("middle") <= F.col("target")) & ((F.col("target") > 0) | (F.col("time") == 1))
+    return drawn.where(fits).select("source", "block", "draw")
 
 
-def _shards_of(drawn: DataFrame, seed: int, depth: int) -> DataFrame:
-    """Per block the output shard of each time it is drawn, in order."""
-    times = F.col("whole") + (F.col("part") > 0).cast("int")
-    blocks = drawn.where(times > 0).select("source", "block", F.explode(F.sequence(F.lit(1), times)).alias("draw"))
-    blocks = blocks.withColumn("node", F.lit(0))
-    for level in range(depth):
-        node = Window.partitionBy("node")
-        order = node.orderBy(F.xxhash64("source", "block", "draw", F.lit(seed + level)), "source", "block", "draw")
-        goes_right = F.row_number().over(order) * 2 > F.count("*").over(node)
-        blocks = blocks.withColumn("node", F.col("node") * 2 + goes_right.cast("int"))
-    shards = F.transform(F.array_sort(F.collect_list(F.struct("draw", "node"))), lambda draw: draw["node"])
-    return blocks.groupBy("source", "block").agg(shards.alias("shards"))
+def split_quotas(draws: DataFrame, depth: int, seed: int) -> DataFrame:
+    """How much of each source's quota goes to each of ``2 ** depth`` shards: ``source``, ``shard``, ``quota``.
+
+    Halving a node at random means to put its units in random order and cut the order in the
+    middle. The halves are in random order too, so one numbering serves all levels: the digits
+    of a unit's place, as a binary fraction, are its way down the tree.
+    """
+    unit = F.xxhash64("source", "draw", F.lit(seed))
+    units = draws.select("source", F.lit(0).alias("root"), unit.alias("unit"), F.shiftrightunsigned(unit, 54).alias("part"))
+    placed = number_within_keys(units, ["root"], ["part"], "unit", "place")
+    total = draws.count()
+    shard = F.floor((F.col("place") - 1) * (1 << depth) / max(total, 1)).cast("int")
+    return placed.groupBy("source", shard.alias("shard")).agg(F.count("*").cast("int").alias("quota"))
 
 
-def mix_sources(
+def fill_quotas(draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Per ``source`` and ``block`` the shards it is drawn for: a source's draws, in order, fill
+    its quotas one after the other, so no shard gets a block twice before others had it."""
+    upto = F.sum("quota").over(Window.partitionBy("source").orderBy("shard"))
+    ranges = quotas.select("source", "shard", "quota", upto.cast("int").alias("upto"))
+    places = ranges.select("source", "shard", F.explode(F.sequence(F.col("upto") - F.col("quota") + 1, "upto")).alias("draw"))
+    return draws.join(places, ["source", "draw"]).groupBy("source", "block").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
+
+
+def draw_mix(
     docs: DataFrame, output: str = "mix", seed: int = 7, weights: Sequence[float] = WEIGHTS,
-    total_share: float = TOTAL_SHARE, max_repeats: int = MAX_REPEATS, depth: int = TREE_DEPTH,
-    id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", block_bytes: int = BLOCK_BYTES,
+    total_share: float = TOTAL_SHARE, max_repeats: int = MAX_REPEATS, source_col: str = "source",
+    text_col: str = "text", id_col: str = "doc_id", block_bytes: int = BLOCK_BYTES, shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """``docs`` with a struct ``output`` that tells what the mix takes of each document.
+    """The mixed corpus: a row of ``docs`` for each time the mix takes it, by shard and shuffled inside.
 
-    Fields: ``size`` (words), ``source_size`` and ``target`` (of its source, see
-    :func:`source_targets`), ``taken`` (words taken, repeats counted) and ``copies``, an array
-    with the ``shard`` and ``words`` of each time the document is taken. Documents are taken
-    whole but for one per source, at the edge of its quota, of which the first words are.
+    The struct ``output`` tells the ``shard``, and the ``source_size`` and ``target`` of the
+    document's source in words (see :func:`source_targets`). A source's words come as near to
+    its target as whole blocks allow; a document is taken at most ``max_repeats`` times.
 
     The same rows and ``seed`` always give the same mix. Documents without a source form one
-    source. Null and empty texts have size 0 and are taken as often as their block. Rows that
-    repeat an id are taken one by one. An existing column named ``output`` is replaced, other
-    columns stay as they are. An empty table gives an empty result.
+    source, and those without an id are dealt by their text. Null and empty texts have no words
+    and are taken as often as their block. Repeated rows are taken together. A column named
+    ``output`` is replaced, others stay as they are. An empty table gives an empty result.
     """
     kept = [c for c in docs.columns if c != output]
-    n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.sum(F.octet_length(F.col(text_col))) / block_bytes))
-    # Written first, so that Spark knows the sizes of the tables that documents are joined to
-    # and shuffles the texts only where a table is too large to broadcast.
-    counts = write_stage(docs.groupBy(F.col(source_col).alias("_counted")).agg(n_blocks.alias("_blocks")), "mix-sources")
-    sized = docs.select(
-        *kept,
-        F.col(source_col).alias("_source"),
-        F.xxhash64(F.col(id_col), F.lit(seed)).alias("_order"),
-        count_words(F.col(text_col)).alias("_size"),
-    ).join(counts, F.col("_source").eqNullSafe(F.col("_counted")))
-    sized = sized.withColumn("_block", F.pmod("_order", "_blocks")).drop("_counted", "_blocks")
-    blocks = sized.groupBy(F.col("_source").alias("source"), F.col("_block").alias("block")).agg(
-        F.sum("_size").alias("block_size")
-    )
-    targets = source_targets(blocks.groupBy("source").agg(F.sum("block_size").alias("source_size")), weights, total_share, max_repeats)
-    drawn = _blocks_drawn(blocks, targets.withColumnRenamed("source", "target_source"), seed)
-    shards = _shards_of(drawn, seed, depth).select(F.col("source").alias("_s"), F.col("block").alias("_b"), "shards")
-    drawn = drawn.join(shards, F.col("source").eqNullSafe(F.col("_s")) & (F.col("block") == F.col("_b")), "left")
-    drawn = drawn.select(F.struct("source", "block").alias("_key"), F.struct("source_size", "target", "whole", "part", "shards").alias("_drawn"))
-    drawn = write_stage(drawn, "mix-blocks")
-    mixed = sized.join(drawn, F.col("_source").eqNullSafe(F.col("_key.source")) & (F.col("_block") == F.col("_key.block")))
-    order = Window.partitionBy("_source", "_block").orderBy("_order", id_col, "_size")
-    before = F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_size")
-    part = F.greatest(F.lit(0), F.least("_size", F.col("_drawn.part") - before))
-    words = F.concat(F.array_repeat("_size", F.col("_drawn.whole")), F.when(part > 0, F.array(part)).otherwise(F.array().cast("array<long>")))
-    copies = F.transform(words, lambda n, i: F.struct(F.get("_drawn.shards", i).alias("shard"), n.alias("words")))
-    return mixed.withColumn("_part", part).select(
-        *kept,
-        F.struct(
-            F.col("_size").alias("size"),
-            F.col("_drawn.source_size").alias("source_size"),
-            F.col("_drawn.target").alias("target"),
-            (F.col("_size") * F.col("_drawn.whole") + F.col("_part")).alias("taken"),
-            copies.alias("copies"),
-        ).alias(output),
-    )
-
-
-def tree_depth(text_bytes: int) -> int:
+    order = F.xxhash64(F.coalesce(F.col(id_col).cast("string"), F.col(text_col)), F.lit(seed))
+    # Documents are kept in a struct, so that their columns cannot clash with those added here.
+    rows = docs.select(F.struct(*kept).alias("doc"), F.struct(F.col(source_col).alias("name")).alias("source"), order.alias("order"))
+    text = F.col("doc").getField(text_col)
+    n_blocks = F.greatest(F.lit(BLOCKS), F.ceil(F.sum(F.octet_length(text)) / block_bytes)).cast("int")
+    # Small tables are written first, so that Spark knows their sizes and shuffles the texts
+    # for a join only where a table is too large to broadcast.
+    sources = rows.groupBy("source").agg(n_blocks.alias("blocks"), F.sum(F.octet_length(text)).alias("bytes"))
+    sources = write_stage(sources, "mix-sources")
+    depth = tree_depth(sources.agg(F.sum("bytes")).first()[0] or 0, total_share, shard_bytes)
+    dealt = rows.join(sources.drop("bytes"), "source").withColumn("block", F.pmod("order", "blocks").cast("int")).drop("blocks")
+    with StageTables(docs.sparkSession) as stages:
+        blocks = stages.write(dealt.groupBy("source", "block").agg(F.sum(count_words(text)).alias("block_size")), "mix-sizes")
+        sizes = blocks.groupBy("source.name").agg(F.sum("block_size").alias("source_size")).withColumnRenamed("name", "source")
+        targets = source_targets(sizes, weights, total_share, max_repeats).withColumn("source", F.struct(F.col("source").alias("name")))
+        targets = stages.write(targets, "mix-targets")
+        draws = stages.write(block_quotas(blocks, targets, max_repeats, seed), "mix-draws")
+        filled = fill_quotas(draws, split_quotas(draws, depth, seed)).join(targets, "source")
+        plan = write_stage(filled, "mix-plan")
+    drawn = dealt.join(plan, ["source", "block"]).select("doc", "order", "source_size", "target", F.posexplode("shards").alias("time", "shard"))
+    drawn = drawn.repartition(1 << depth, "shard").sortWithinPartitions("shard", F.xxhash64("order", "time", F.lit(seed)))
+    return drawn.select("doc.*", F.struct("shard", "source_size", "target").alias(output))
+
+
+def tree_depth(text_bytes: int, total_share: float = TOTAL_SHARE, shard_bytes: int = SHARD_BYTES) -> int:
     """Levels of the splitting tree for a corpus of ``text_bytes``, so that a task can sort a shard."""
-    return max(TREE_DEPTH, math.ceil(math.log2(max(TOTAL_SHARE * text_bytes / SHARD_BYTES, 1))))
-
+    return max(TREE_DEPTH, math.ceil(math.log2(max(total_share * text_bytes / shard_bytes, 1))))
 
-def first_words(text: Column, n: Column) -> Column:
-    """``text`` up to the end of its ``n``-th word."""
-    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    return F.array_join(F.slice(words, F.lit(1), n.cast("int")), "")
 
+def document_mix(spark: SparkSession, root: str) -> DataFrame:
+    """What the mix of the whole ``documents`` table under ``root`` takes of each document.
 
-def draw_mix(docs: DataFrame, seed: int = 7, id_col: str = "doc_id", text_col: str = "text", length_col: str = "n_chars") -> DataFrame:
-    """The documents of the mix with the columns of ``docs``, a row for each time one is taken.
-
-    Rows are grouped by output shard and shuffled inside it. A document taken in part keeps
-    its first words, and ``length_col``, if there is one, the length of what is left.
+    ``taken`` counts the words of the texts in the mixed corpus, after they were dealt to shards
+    and shuffled; a document that the mix leaves out has 0.
     """
-    depth = tree_depth(docs.agg(F.sum(F.octet_length(F.col(text_col)))).first()[0] or 0)
-    drawn = mix_sources(docs, "_mix", seed, depth=depth, id_col=id_col, text_col=text_col)
-    drawn = drawn.select("*", F.posexplode("_mix.copies").alias("_copy", "_taken"))
-    is_part = F.col("_taken.words") < F.col("_mix.size")
-    columns = {text_col: F.when(is_part, first_words(F.col(text_col), F.col("_taken.words"))).otherwise(F.col(text_col))}
-    if length_col in docs.columns:
-        length = F.length(columns[text_col]).cast(docs.schema[length_col].dataType)
-        columns[length_col] = F.when(is_part, length).otherwise(F.col(length_col))
-    drawn = drawn.repartition(1 << depth, "_taken.shard")
-    drawn = drawn.sortWithinPartitions("_taken.shard", F.xxhash64(id_col, "_copy", F.lit(seed)))
-    return drawn.select(*[columns[c].alias(c) if c in columns else c for c in docs.columns])
-
-
-def document_mix(spark: SparkSession, root: str) -> DataFrame:
-    """What the mix takes of each document of the whole ``documents`` table under ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", "text")
-    return mix_sources(docs).select("doc_id", "mix.*")
+    mixed = draw_mix(docs)
+    words = count_words(F.col("text"))
+    taken = write_stage(mixed.groupBy("doc_id").agg(F.sum(words).alias("taken")), "mix-taken")
+    sized = write_stage(docs.select("doc_id", F.struct("source").alias("of"), words.alias("size")), "mix-documents")
+    sources = sized.groupBy("of").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(sources.select("of.source", "source_size")).select(F.struct("source").alias("of"), "source_size", "target")
+    return sized.join(targets, "of").join(taken, "doc_id", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
