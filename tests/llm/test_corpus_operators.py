@@ -5,11 +5,15 @@ from __future__ import annotations
 import gzip
 import hashlib
 import random
+import time
+import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from procurelake.llm import boilerplate, decontaminate, licenses, mixing, secrets, sharding, toxicity, warc
+from procurelake.llm.words import WordHashes, shingles
 from procurelake.session import StageTables
 
 from .brute import words
@@ -52,44 +56,94 @@ def test_contamination_matches_scanning_every_window(spark, per_pass):
     assert decontaminate.mark_contamination(docs, benchmark.limit(0)).where("contamination.contaminated").count() == 0
 
 
-def test_mix_fills_every_quota(spark):
-    rows, docs = made_up_docs(spark)
-    got = {r.doc_id: r.mix for r in mixing.mix_sources(docs).collect()}
-    sizes, taken, sources = {}, {}, dict.fromkeys(r[2] for r in rows)
-    for doc_id, text, source, _ in rows:
-        # Other white space than ASCII's belongs to words.
-        size = len([w for w in (text or "").translate(dict.fromkeys(range(9, 14), " ")).split(" ") if w])
-        assert got[doc_id].size == size and got[doc_id].taken <= 2 * size
-        assert got[doc_id].taken == sum(c.words for c in got[doc_id].copies)
-        sizes[source] = sizes.get(source, 0) + size
-        taken[source] = taken.get(source, 0) + got[doc_id].taken
-    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sources, key=lambda s: (s is None, s or "")))}
-    targets, open_sources, rest = {}, set(sources), 1.5 * sum(sizes.values())
+def test_document_shards_tell_what_was_shuffled(spark, medium):
+    table = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{medium}/documents.parquet").collect()}
+    got = sharding.document_shards(spark, medium).collect()
+    assert {r.doc_id: (r["size"], r.text_crc32 or 0) for r in got} == {i: (len(t) + 16, zlib.crc32(t)) for i, t in table.items()}
+    assert len(got) == len(table) and {r.shard for r in got} == set(range(40)) and {r.law for r in got} == {"key"}
+    slots = sorted((r.shard, r.slot) for r in got)
+    assert all(b == (a[0], a[1] + 1) or b == (a[0] + 1, 0) for a, b in zip(slots, slots[1:]))
+    assert all(r.grown_shard in (r.shard, 40) for r in got) and any(r.grown_shard == 40 for r in got)
+
+
+def plain_words(text):
+    # Other white space than ASCII's belongs to words.
+    return len([w for w in (text or "").translate(dict.fromkeys(range(9, 14), " ")).split(" ") if w])
+
+
+def plain_targets(sizes):
+    """Words to take from each source: shared by weight, again and again among those with room."""
+    weights = {s: (3, 1, 2)[i % 3] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    targets, open_sources, rest = {}, set(sizes), 1.5 * sum(sizes.values())
     while open_sources:
         level = rest / sum(weights[s] for s in open_sources)
-        full = {s for s in open_sources if level * weights[s] > 2 * sizes[s]} or set()
+        full = {s for s in open_sources if level * weights[s] > 2 * sizes[s]}
         for s in full or open_sources:
             targets[s] = min(2.0 * sizes[s], level * weights[s])
             rest -= targets[s]
         open_sources -= full or set(open_sources)
-    for doc_id, _, source, _ in rows:
-        assert got[doc_id].target == pytest.approx(targets[source])
-    assert all(abs(taken[s] - targets[s]) <= 1 for s in sources)
-    assert {r.doc_id: r.mix for r in mixing.mix_sources(docs.repartition(7)).collect()} == got
-    drawn = mixing.draw_mix(docs)
-    assert drawn.columns == docs.columns
-    assert drawn.agg(F.sum(mixing.count_words(F.col("text")))).first()[0] == sum(taken.values())
-    assert mixing.mix_sources(docs.limit(0)).count() == 0
-    # A larger corpus is dealt into more blocks and shards; the quotas stay as exact.
-    fine = mixing.mix_sources(docs, depth=7, block_bytes=10).select("source", "mix.*").groupBy("source")
-    fine = fine.agg(F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max(F.array_max("copies.shard")).alias("shard")).collect()
-    assert all(abs(r.taken - targets[r.source]) <= 1 for r in fine) and max(r.shard for r in fine) >= 32
+    return targets
+
+
+def test_mix_takes_whole_documents_near_every_target(spark, medium):
+    table = spark.read.parquet(f"{medium}/documents.parquet")
+    rows = {r.doc_id: r for r in table.collect()}
+    sizes = {i: plain_words(r.text) for i, r in rows.items()}
+    of_source = Counter()
+    for i, r in rows.items():
+        of_source[r.source] += sizes[i]
+    targets = plain_targets(of_source)
+    docs = table.selectExpr("*", "1 as _source", "map('a', 1) as block", "2 as shard")
+    mixed = mixing.draw_mix(docs)
+    drawn = mixed.collect()
+    assert mixed.columns == [*docs.columns, "mix"]
+    copies, words, shards = Counter(), Counter(), Counter()
+    for r in drawn:
+        assert (r.text, r.lang, r.n_chars, r.shard) == (*rows[r.doc_id][1:3], rows[r.doc_id].n_chars, 2)
+        copies[r.doc_id] += 1
+        words[r.source] += sizes[r.doc_id]
+        shards[r.mix.shard] += 1
+        assert r.mix.target == pytest.approx(targets[r.source]) and r.mix.source_size == of_source[r.source]
+    assert max(copies.values()) == 2 and len(shards) == 32
+    for source, target in targets.items():
+        # Documents are taken whole, so half of the largest block may be missing or too much.
+        assert abs(words[source] - target) <= max(n for i, n in sizes.items() if rows[i].source == source)
+    assert sorted(mixing.draw_mix(docs.repartition(7)).select("doc_id", "mix.shard").collect()) == sorted((r.doc_id, r.mix.shard) for r in drawn)
+    report = {r.doc_id: r for r in mixing.document_mix(spark, medium).collect()}
+    assert report.keys() == rows.keys()
+    for i, r in report.items():
+        assert (r.size, r.taken) == (sizes[i], copies[i] * sizes[i]) and r.source_size == of_source[rows[i].source]
+
+
+def test_quotas_are_split_evenly_and_filled_exactly(spark):
+    draws = spark.createDataFrame([(s, d % 50, d) for s, n in (("a", 90), ("b", 30), ("c", 9)) for d in range(1, n + 1)], "source string, block int, draw int")
+    quotas = mixing.split_quotas(draws, 3, 1)
+    split = quotas.collect()
+    per_shard, per_source = Counter(), Counter()
+    for r in split:
+        per_shard[r.shard] += r.quota
+        per_source[r.source] += r.quota
+    assert per_source == {"a": 90, "b": 30, "c": 9}
+    assert len(per_shard) == 8 and set(per_shard.values()) <= {16, 17}
+    filled = Counter((r.source, shard) for r in mixing.fill_quotas(draws, quotas).collect() for shard in r.shards)
+    assert filled == {(r.source, r.shard): r.quota for r in split}
+
+
+def test_mix_of_odd_documents(spark):
+    rows = [(None, None, None), (None, "a b", None), (1, "", "empty"), (1, "c", "x"), (1, "c", "x"), (2, "d " * 10_000, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.draw_mix(docs).collect()
+    assert {(r.doc_id, r.text, r.source) for r in mixed} <= set(rows)
+    assert sum(r.source == "empty" for r in mixed) == 1  # without words, taken once
+    assert mixing.draw_mix(docs.limit(0)).count() == 0
     assert mixing.tree_depth(0) == mixing.tree_depth(1 << 35) == 5 and mixing.tree_depth(1 << 46) == 16
 
 
 def test_shards_are_numbered_without_gaps_and_grow_into_the_new_one(spark):
     rows, docs = made_up_docs(spark)
+    docs = docs.withColumn("_row", F.create_map(F.lit("a"), F.col("doc_id")))
     placed = sharding.shuffle_into_shards(docs, shards=7, bucket_bytes=1000).collect()
+    assert all(r["_row"] == {"a": r.doc_id} for r in placed)
     assert sorted((r.doc_id, r.text or "") for r in placed) == sorted((r[0], r[1] or "") for r in rows)
     for shard in range(7):
         slots = sorted(r.place.slot for r in placed if r.place.shard == shard)
@@ -136,6 +190,14 @@ def test_boilerplate_is_relative_to_its_site(spark):
     assert all((got[i].text, got[i].n_lines, got[i].n_dropped) == (f"only {i}", 4, 3) for i in range(10))
     assert (got[20].text, got[20].host, got[21].text, got[22].text, got[23].n_lines) == ("Menu\nfooter", "b.org", "", "Menu", 0)
     assert boilerplate.drop_boilerplate(table.limit(0)).count() == 0
+    two = spark.createDataFrame([(1, "http://a/", "x\ny"), (2, "http://a/", "x"), (3, "http://b/", "x")], "page_id long, url string, text string")
+    assert {r.page_id: r.text for r in boilerplate.drop_boilerplate(two).collect()} == {1: "y", 2: "", 3: "x"}
+    # A broken page is read once, however many tags it leaves open.
+    for tag in ("<script ", "<!-- ", "<p ", "<b "):
+        page = spark.range(1).select(F.concat(F.lit("seen<br>"), F.repeat(F.lit(tag), 200_000)).alias("t"))
+        started = time.monotonic()
+        assert page.select(boilerplate.text_of_html(F.col("t")).alias("t")).first().t.startswith("seen\n")
+        assert time.monotonic() - started < 10
     html = spark.range(1).select(boilerplate.text_of_html(F.lit("<p>a<b>b</b><!-- x --></p><script>no</script>c &lt;")).alias("t"))
     assert [w for w in html.first().t.split("\n") if w.strip()] == ["ab ", " c <"]
 
@@ -148,6 +210,14 @@ def test_licences_are_found_inside_long_texts(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "CC-BY-NC-4.0"), (6, "GPL-3.0"), (7, "ISC")]
 
 
+@pytest.mark.parametrize("name", licenses.TEMPLATES)
+def test_licences_are_told_from_their_relatives(name):
+    index = licenses.TemplateIndex(licenses.TEMPLATES, licenses.CONTAINMENT, licenses.RETRIEVAL)
+    hashes = WordHashes()
+    for text in licenses.TEMPLATES[name]:
+        assert index.search(shingles(hashes.of(f"Some words first. {text} Some words after.".encode()))).keys() == {name}
+
+
 def test_licences_that_stand_close_together_are_all_found(spark):
     text = {name: max(texts, key=len) for name, texts in licenses.TEMPLATES.items()}
     stated = [["MIT", "Apache-2.0"], ["MIT", "BSD"], ["ISC", "MIT", "GPL-2.0"], ["GPL-3.0", "GPL-2.0"], ["GPL-3.0", "GPL-3.0"], [*text]]
@@ -187,6 +257,16 @@ def test_secrets_are_told_from_checksums(spark):
     assert len(judged) == 80 and all(r.is_secret == bool(r.doc_id % 2) for r in judged)
 
 
+def test_without_labels_no_finding_is_a_secret(spark):
+    docs = spark.createDataFrame([(1, "a = 0123456789abcdef0123", "x")], "doc_id long, text string, source string")
+    for rows in (docs, docs.limit(0)):
+        found = secrets.find_candidates(rows)
+        for label in ("null", "1"):
+            model = secrets.train_filter(found.selectExpr("*", f"cast({label} as int) as label"))
+            judged = secrets.judge_findings(found, model).collect()
+            assert model is None and [(r.score, r.is_secret) for r in judged] == [(0.0, False)] * rows.count()
+
+
 def test_every_secret_of_an_unspaced_word_is_found(spark):
     # Made-up credentials.
     one, two, padded = "0123456789abcdef0123", "Zx81Zx82Zx83Zx84Zx85", "abcdefghijk123=="

@@ -58,6 +58,13 @@ def test_texts_without_ids_and_empty_tables(spark):
     assert sorted((r.doc_id or 0, r.n_links, r.kept) for r in got) == [(0, 0, True), (0, 0, True), (4, 0, True)]
 
 
+def test_repeated_rows_are_counted_once_each(spark):
+    base = [f"w{i}" for i in range(60)]
+    rows = [(7, " ".join(base))] * 3 + [(9, " ".join([*base, "more"]))]
+    got = jaccard_join.near_duplicate_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(tuple(r) for r in got) == [(7, 3, 7, True)] * 3 + [(9, 3, 7, False)]
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(1, "the same row loaded again")] * 20 + [(None, "a copy without any id")] * 5 + [(2, "one id and two texts"), (2, "another text under this id")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
