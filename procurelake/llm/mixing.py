@@ -135,7 +135,7 @@ def draw_mix(
         filled = fill_quotas(draws, split_quotas(draws, depth, seed)).join(targets, "source")
         plan = write_stage(filled, "mix-plan")
     drawn = dealt.join(plan, ["source", "block"]).select("doc", "order", "source_size", "target", F.posexplode("shards").alias("time", "shard"))
-    drawn = drawn.repartition(1 << depth, "shard").sortWithinPartitions("shard", F.xxhash64("order", "time", F.lit(seed)))
+    drawn = drawn.repartitionById(1 << depth, F.col("shard")).sortWithinPartitions("shard", F.xxhash64("order", "time", F.lit(seed)))
     return drawn.select("doc.*", F.struct("shard", "source_size", "target").alias(output))
 
 
