@@ -22,8 +22,9 @@ from procurelake.llm.linking import lookup
 from procurelake.session import StageTables, write_stage
 
 DATE = "2024-01-01T00:00:00Z"
-# Records per archive file, so that an archive fits into a reading task's memory.
-RECORDS_PER_FILE = 10_000
+# The most records and bytes of pages in an archive file, so that it fits into a reading task's
+# memory. A page that is larger has a file of its own.
+RECORDS_PER_FILE, FILE_BYTES = 4096, 256 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _STARTS = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
 _FEED = 1 << 16
@@ -84,12 +85,21 @@ def write_archives(pages: DataFrame, path: str, stages: StageTables, least_revis
     )
     rows = lookup(rows, stages.write(repeated, "repeated-payloads"), "payload", "copies")
     rows = rows.withColumn("original", F.when(F.col("original") != F.col("page_id"), F.col("original")))
+    size = F.octet_length("html")
+    most = rows.agg(F.max(size)).first()[0] or 0
+    usual = FILE_BYTES // RECORDS_PER_FILE
+    _write_members(rows.where(size <= usual), f"{path}/pages", RECORDS_PER_FILE)
+    if most > usual:
+        _write_members(rows.where(size > usual), f"{path}/large-pages", max(1, FILE_BYTES // most))
+
+
+def _write_members(rows: DataFrame, path: str, records_per_file: int) -> None:
     members = rows.select("page_id", "url", "html", "original").mapInPandas(_page_records, "ends_in_zero boolean, member binary")
     # The text writer puts a separator, here a zero byte, after each row. A gzip member ends in
     # the high byte of its size, which is zero below 16 MB: it is left to the writer. Larger
     # members are followed by a zero byte, which gzip allows as padding.
     text = F.when(F.col("ends_in_zero"), F.substring("member", F.lit(1), F.octet_length("member") - 1)).otherwise(F.col("member"))
-    members.select(text.cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    members.select(text.cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(path)
 
 
 @dataclass
@@ -138,19 +148,24 @@ def _parse(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     return headers, block, last + 4
 
 
-def _record_at(data: bytes, view: memoryview, start: int) -> Record:
+def _records_at(data: bytes, view: memoryview, start: int) -> list[Record]:
+    """The plain record at ``start``, or what the gzip member there holds."""
     if data[start : start + 2] != b"\x1f\x8b":
         headers, block, end = _parse(data, start)
-        return Record(start, end, headers, block)
+        return [Record(start, end, headers, block)]
     content, end = _unpack(view, start)
-    headers, block, used = _parse(content, 0)
-    if used != len(content):
-        raise ValueError("gzip member holds more than a record")
-    return Record(start, end, headers, block)
+    inside = [Record(start, end, r.headers, r.block, r.problem) for r in salvage(content)]
+    if all(r.problem for r in inside):
+        raise ValueError(inside[0].problem if inside else "gzip member is empty")
+    return inside
 
 
 def salvage(data: bytes) -> Iterator[Record]:
-    """The valid records of an archive, plain or one per gzip member, and the gaps between them."""
+    """The valid records of an archive, plain or in gzip members, and the gaps between them.
+
+    A gzip member usually holds one record. Of one that holds more, also of an archive packed as a
+    single member, the records and gaps inside are given, each with the member's own bytes.
+    """
     view, at = memoryview(data), 0
     gap: Record | None = None
     while at < len(data):
@@ -158,7 +173,7 @@ def salvage(data: bytes) -> Iterator[Record]:
             at += 1
             continue
         try:
-            record = _record_at(data, view, at)
+            records = _records_at(data, view, at)
         except (ValueError, zlib.error) as error:
             gap = gap or Record(at, at, {}, problem=str(error))
             following = _STARTS.search(data, at + 1)
@@ -168,8 +183,8 @@ def salvage(data: bytes) -> Iterator[Record]:
             gap.end = at
             yield gap
             gap = None
-        yield record
-        at = record.end
+        yield from records
+        at = records[-1].end
     if gap:
         gap.end = len(data)
         yield gap

@@ -180,6 +180,24 @@ def test_archives_survive_damage(spark, tmp_path):
         assert [r.start for r in found] == [0, *[r.end for r in found[:-1]]] and found[-1].end == len(data)
         assert sum(r.problem is not None for r in found) == 3
     assert list(warc.salvage(b"")) == []
+    # An archive packed as one member, with a damaged record in the middle.
+    plain = [gzip.decompress(member) for member in members]
+    packed = gzip.compress(plain[0] + b"junk" + plain[1] + plain[2][:-30] + plain[3])
+    found = list(warc.salvage(packed + members[4]))
+    assert [r.headers.get("warc-record-id") for r in found] == ["0", None, "1", None, "3", "4"]
+    assert {(r.start, r.end) for r in found[:5]} == {(0, len(packed))}
+
+
+def test_large_pages_are_archived_apart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RECORDS_PER_FILE", 4)
+    monkeypatch.setattr(warc, "FILE_BYTES", 400)
+    pages = spark.createDataFrame([(i, "u", f"{i} " * (10 if i % 3 else 100)) for i in range(12)], "page_id long, url string, html string")
+    with StageTables(spark) as stages:
+        warc.write_archives(pages.coalesce(1), str(tmp_path / "out"), stages)
+    records = warc.read_archives(spark, str(tmp_path / "out")).collect()
+    per_file = Counter(r.path for r in records)
+    assert len(records) == 12 and not any(r.problem for r in records)
+    assert sorted(per_file.values()) == [2, 2, 4, 4]  # large pages have 200 bytes
 
 
 def test_boilerplate_is_relative_to_its_site(spark):
