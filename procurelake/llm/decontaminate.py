@@ -9,24 +9,30 @@ word. Many positions of a batch of texts move at the same time.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.llm.words import split_words
+from procurelake.session import StageTables, write_stage
 
 WINDOW_WORDS = 10
-# Benchmark words searched for in one pass over the corpus; a larger benchmark takes more
-# passes. It bounds what is held on the driver at a time and sent to every executor.
+# Benchmark words searched for in one pass over the corpus, on average; a larger benchmark takes
+# more passes. It bounds the window tables that one task builds and every executor gets.
 WORDS_PER_PASS = 1_000_000
+# Words per piece of a long benchmark text.
+_PIECE = 1 << 15
 _TABLE = 1 << 20
+# Carries classes along, so that executors need no copy of this package.
+_PICKLED = CloudPickleSerializer()
 # Words per position that moves on its own, and words of a batch searched together.
 _LANE, _STREAM = 512, 1 << 21
-_SCHEMA = "n_words long, hits array<int>, items array<string>"
+_SCHEMA = "n_words long, starts array<int>, ends array<int>, items array<string>"
 
 
 class Windows:
@@ -103,22 +109,15 @@ class Benchmark:
             yield inside[end - 1 - len(text) : end - 1], found
 
 
-def _runs(inside: np.ndarray) -> np.ndarray:
-    """Starts and ends of the runs of true values, alternating."""
-    return np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))).astype(np.int32)
-
-
-def _search(benchmark: Benchmark) -> Column:
+def _search(benchmark: Benchmark) -> Callable[[Column], Column]:
     @F.pandas_udf(_SCHEMA)
-    def search(texts: pd.Series, earlier: pd.Series, items: pd.Series) -> pd.DataFrame:
+    def search(texts: pd.Series) -> pd.DataFrame:
         rows, waiting, size = [], [], 0
 
         def flush() -> None:
             for inside, found in benchmark.hits(waiting) if waiting else ():
-                known, before = earlier[len(rows)], items[len(rows)]
-                for i in range(0, 0 if known is None else len(known), 2):
-                    inside[known[i] : known[i + 1]] = True
-                rows.append((len(inside), _runs(inside), sorted(found.union([] if before is None else before))))
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8)))
+                rows.append((len(inside), edges[::2].astype(np.int32), edges[1::2].astype(np.int32), sorted(found)))
             waiting.clear()
 
         for text in texts:
@@ -129,21 +128,54 @@ def _search(benchmark: Benchmark) -> Column:
                 flush()
                 size = 0
         flush()
-        return pd.DataFrame(rows, columns=["n_words", "hits", "items"])
+        return pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"])
 
     return search
 
 
-def _passes(benchmark: DataFrame, width: int, words_per_pass: int) -> Iterator[Benchmark]:
-    part, size = [], 0
-    for item, text in benchmark.toLocalIterator():
-        words = split_words(text)
-        part.append((item, words))
-        size += len(words)
-        if size >= words_per_pass:
-            yield Benchmark(part, width)
-            part, size = [], 0
-    yield Benchmark(part, width)
+def _passes(benchmark: DataFrame, width: int, words_per_pass: int, stages: StageTables) -> Iterator[Benchmark]:
+    """The window tables of each pass, built by one task per pass and fetched one at a time.
+
+    Long items are cut into pieces that overlap by one word less than a window, so that no
+    window is lost and none is in two pieces."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item"], batch["text"], strict=True):
+                words = split_words(text)
+                starts = range(0, max(1, len(words) - width + 1), _PIECE) if words else ()
+                pieces = [words[i : i + _PIECE + width - 1] for i in starts]
+                yield pd.DataFrame({"item": item, "words": [*map(len, pieces)], "text": [*map(b" ".join, pieces)]})
+
+    def build(part: pd.DataFrame) -> pd.DataFrame:
+        items = ((item, split_words(text)) for item, text in zip(part["item"], part["text"], strict=True))
+        return pd.DataFrame({"tables": [_PICKLED.dumps(Benchmark(items, width))]})
+
+    pieces = stages.write(benchmark.mapInPandas(cut, "item string, words long, text binary").distinct(), "benchmark-pieces")
+    parts = -(-(pieces.agg(F.sum("words")).first()[0] or 0) // words_per_pass)
+    if parts:
+        part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+        tables = stages.write(pieces.groupBy(part).applyInPandas(build, "tables binary"), "benchmark-windows")
+        for row in tables.toLocalIterator():
+            yield _PICKLED.loads(bytes(row.tables))
+    else:
+        yield Benchmark([], width)
+
+
+def _in_passes(docs: DataFrame, text_col: str, output: str, passes: Iterable[Benchmark]) -> DataFrame:
+    """``docs`` with what all passes found in each text as ``output``. Each pass writes what it
+    found before the next starts."""
+    rows = write_stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "searched")
+    text, found = F.col("doc")[text_col].cast("binary"), None
+    for benchmark in passes:
+        part = rows.select("row", _search(benchmark)(text).alias("found")).select("row", "found.*")
+        # The first pass has the number of words of every text, the others only add to it.
+        part = write_stage(part if found is None else part.where(F.size("starts") > 0), "passages")
+        found = part if found is None else found.unionByName(part)
+    together = [F.flatten(F.collect_list(name)).alias(name) for name in ("starts", "ends", "items")]
+    merged = found.groupBy("row").agg(F.struct(F.max("n_words").alias("n_words"), *together).alias("found"))
+    kept = [F.col("doc")[name].alias(name) for name in docs.columns if name != output]
+    return rows.join(merged, "row").select(*kept, F.col("found").alias(output))
 
 
 def mark_contamination(
@@ -168,24 +200,33 @@ def mark_contamination(
     existing column named ``output`` is replaced, other columns stay as they are. With an
     empty benchmark every text is clean.
     """
-    items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col).cast("binary"))
-    found = F.struct(F.lit(None).cast("array<int>").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
-    for part in _passes(items, width, words_per_pass):
-        found = _search(part)(F.col(text_col).cast("binary"), found["hits"], found["items"])
-    marked = docs.withColumn(output, found)
-    hits, names = F.col(output)["hits"], F.col(output)["items"]
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
+    with StageTables(docs.sparkSession) as stages:
+        passes = _passes(items, width, words_per_pass, stages)
+        first, second = next(passes), next(passes, None)
+        if second is None:
+            marked = docs.withColumn(output, _search(first)(F.col(text_col).cast("binary")))
+        else:
+            marked = _in_passes(docs, text_col, output, chain([first, second], passes))
+    found = F.col(output)
+    # Passages of different passes may overlap: each run counts from where the last one ended.
     n_hit = F.aggregate(
-        hits, F.struct(F.lit(0).cast("long").alias("sum"), F.lit(-1).alias("sign")),
-        lambda acc, at: F.struct((acc["sum"] + at * acc["sign"]).alias("sum"), (-acc["sign"]).alias("sign")),
+        F.sort_array(F.arrays_zip(found["starts"].alias("start"), found["ends"].alias("end"))),
+        F.struct(F.lit(0).cast("long").alias("sum"), F.lit(0).alias("end")),
+        lambda acc, run: F.struct(
+            (acc["sum"] + F.greatest(run["end"] - F.greatest(run["start"], acc["end"]), F.lit(0))).alias("sum"),
+            F.greatest(acc["end"], run["end"]).alias("end"),
+        ),
     )["sum"]
+    names = F.array_distinct(found["items"])
     return marked.withColumn(
         output,
         F.struct(
-            F.col(output)["n_words"].alias("n_words"),
+            found["n_words"].alias("n_words"),
             n_hit.alias("n_hit"),
             F.size(names).cast("long").alias("n_items"),
             F.sha2(F.array_join(F.sort_array(names), ","), 256).alias("items_sha256"),
-            (F.size(hits) > 0).alias("contaminated"),
+            (F.size(found["starts"]) > 0).alias("contaminated"),
         ),
     )
 

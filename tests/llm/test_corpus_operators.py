@@ -30,8 +30,9 @@ def made_up_docs(spark, seed=1, n=300):
     return rows, spark.createDataFrame(rows, DOCS).repartition(4)
 
 
-@pytest.mark.parametrize("per_pass", [10_000, 30])
-def test_contamination_matches_scanning_every_window(spark, per_pass):
+@pytest.mark.parametrize("per_pass", [10_000, 30, 2])
+def test_contamination_matches_scanning_every_window(spark, monkeypatch, per_pass):
+    monkeypatch.setattr(decontaminate, "_PIECE", 2)
     rows, docs = made_up_docs(spark, n=120)
     items = [(9, "cé d1 ab Ab cé, d1 ab ab CÉ d1 ab cé"), (10, "d1 d1 d1 d1"), (2, "x"), (2, "x"), (3, None), (4, "ab " * 11), (None, "cé cé cé")]
     windows = {}
