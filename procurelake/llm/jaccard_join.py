@@ -1,16 +1,17 @@
 """Near-duplicate texts: a self-join on the Jaccard similarity of word shingles.
 
-Texts that share a MinHash band form provisional groups. Inside a group every pair is
-compared MinHash value by MinHash value and dropped as soon as the posterior probability
-that it reaches the threshold is below a tolerance; the pairs that last are verified on
-their whole shingle sets.
+Texts that share a MinHash band are compared MinHash value by MinHash value, and a pair is
+dropped as soon as the posterior probability that it reaches the threshold is below a
+tolerance. The pairs that last connect texts into provisional groups, inside which all
+likely pairs are verified on their whole shingle sets. Texts that only share a band by
+chance, or some boilerplate, therefore never bring groups together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -79,56 +80,72 @@ def shared_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return shared
 
 
+def _pairs_to_compare(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the rows that a pair of chunks has to compare with each other."""
+    left_chunk, right_chunk = group["left_chunk"].iloc[0], group["right_chunk"].iloc[0]
+    if left_chunk == right_chunk:
+        return np.triu_indices(len(group), 1)
+    is_left = (group["chunk"] == left_chunk).to_numpy()
+    left, right = np.meshgrid(np.flatnonzero(is_left), np.flatnonzero(~is_left), indexing="ij")
+    return left.ravel(), right.ravel()
+
+
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hashes, minhash = WordHashes(), MinHash(BANDS * BAND_VALUES, seed=1)
+    hashes, minhash, to_compare = WordHashes(), MinHash(BANDS * BAND_VALUES, seed=1), MinHash(COMPARED, seed=2)
     salt = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
-        keys, bands, sizes = [], [], []
+        keys, bands, sizes, signatures = [], [], [], []
         for text in batch["text"]:
             found = np.unique(shingles(hashes.of(text)))
             sizes.append(len(found))
             if not len(found):
                 keys.append(None)
                 bands.append(None)
+                signatures.append(None)
                 continue
+            signatures.append(to_compare.of(found).view(np.int32))
             keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).hexdigest())
             mixed = salt.copy()
             for values in minhash.of(found).reshape(BANDS, BAND_VALUES).T:
                 mixed = (mixed ^ values) * np.uint64(0xBF58476D1CE4E5B9)
                 mixed ^= mixed >> np.uint64(32)
             bands.append(mixed.view(np.int64))
-        yield pd.DataFrame({"id": batch["id"], "key": keys, "shingles": sizes, "bands": bands})
+        yield pd.DataFrame({"id": batch["id"], "key": keys, "shingles": sizes, "bands": bands, "signature": signatures})
 
 
-def _verified(threshold: float, tolerance: float):
+def _likely(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    needed = least_matches(threshold, tolerance)
+
+    def connect(group: pd.DataFrame) -> pd.DataFrame:
+        """Links that connect the texts of one band as far as their likely pairs do."""
+        ids, signed = group["id"].to_numpy(), np.stack(group["signature"])
+        roots = local_roots(ids, *likely_pairs(signed, signed, *_pairs_to_compare(group), needed))
+        linked = roots != ids
+        return pd.DataFrame({"src": ids[linked], "dst": roots[linked]})
+
+    return connect
+
+
+def _verified(threshold: float, tolerance: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
     needed = least_matches(threshold, tolerance)
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, minhash = WordHashes(), MinHash(COMPARED, seed=2)
-        group = group.sort_values("id", ignore_index=True)
-        same = group["left_chunk"].iloc[0] == group["right_chunk"].iloc[0]
-        is_left = (group["chunk"] == group["left_chunk"]).to_numpy()
-        at = [np.flatnonzero(is_left), np.flatnonzero(is_left if same else ~is_left)]
+        hashes = WordHashes()
         ids, copies = group["id"].to_numpy(), group["copies"].to_numpy()
         links, roots = np.zeros(len(ids), np.int64), ids
-        if len(at[0]) and len(at[1]) and len(ids) > 1:
-            sets = [np.unique(shingles(hashes.of(text))) for text in group["text"]]
-            signed = np.stack([minhash.of(found) for found in sets])
-            if same:
-                a, b = np.triu_indices(len(ids), 1)
-            else:
-                a, b = (x.ravel() for x in np.meshgrid(*at, indexing="ij"))
-            a, b = likely_pairs(signed, signed, a, b, needed)
-            if len(a):
-                left, right = np.unique(a), np.unique(b)
-                shared = shared_shingles([sets[i] for i in left], [sets[i] for i in right])
-                shared = shared[np.searchsorted(left, a), np.searchsorted(right, b)].astype(np.float64)
-                sizes = np.array([len(x) for x in sets])
-                similar = shared / (sizes[a] + sizes[b] - shared) >= threshold
-                a, b = a[similar], b[similar]
-                np.add.at(links, a, copies[b])
-                np.add.at(links, b, copies[a])
-                roots = local_roots(ids, a, b)
+        signed = np.stack(group["signature"])
+        a, b = likely_pairs(signed, signed, *_pairs_to_compare(group), needed)
+        if len(a):
+            sets = {i: np.unique(shingles(hashes.of(group["text"].iloc[i]))) for i in np.union1d(a, b).tolist()}
+            left, right = np.unique(a), np.unique(b)
+            shared = shared_shingles([sets[i] for i in left.tolist()], [sets[i] for i in right.tolist()])
+            shared = shared[np.searchsorted(left, a), np.searchsorted(right, b)].astype(np.float64)
+            sizes = np.array([len(sets.get(i, ())) for i in range(len(ids))])
+            similar = shared / (sizes[a] + sizes[b] - shared) >= threshold
+            a, b = a[similar], b[similar]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            roots = local_roots(ids, a, b)
         linked = links > 0
         return pd.DataFrame({"head": ids[linked], "links": links[linked], "root": roots[linked]})
 
@@ -153,7 +170,7 @@ def near_duplicate_texts(
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     with StageTables(spark) as stages:
-        schema = "id long, key string, shingles int, bands array<long>"
+        schema = "id long, key string, shingles int, bands array<long>, signature array<int>"
         signed = stages.write(texts.mapInPandas(_signatures, schema), "signatures")
         linkable = signed.where("id is not null and key is not null")
         classes = linkable.groupBy("key").agg(
@@ -161,10 +178,16 @@ def near_duplicate_texts(
         )
         classes = stages.write(classes, "text-classes")
         heads = linkable.join(classes, [linkable["key"] == classes["key"], linkable["id"] == classes["head"]], "left_semi")
-        banded = stages.write(heads.select("id", F.explode("bands").alias("band")).distinct(), "bands")
-        shared = banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-        near = lookup(banded, stages.write(shared, "shared-bands"), "band", "n").where("first is not null")
-        groups = stages.write(_groups(near, classes, stages), "groups")
+        heads = stages.write(heads.select("id", "bands", "signature").dropDuplicates(["id"]), "text-heads")
+        banded = heads.select("id", F.explode("bands").alias("band")).distinct()
+        near = _sharing_bands(stages.write(banded, "bands"), stages).join(heads.select("id", "signature"), "id")
+        near = in_chunk_pairs(near, F.ceil(F.col("n") / CHUNK_TEXTS), "id")
+        likely = near.groupBy("band", "left_chunk", "right_chunk").applyInPandas(
+            _likely(threshold, tolerance), "src long, dst long"
+        )
+        groups = connected_components(likely, stages)
+        sized = classes.groupBy(F.col("head").alias("id")).agg(F.sum("copies").alias("copies"), F.max("shingles").alias("shingles"))
+        groups = stages.write(groups.join(sized, "id").join(heads.select("id", "signature"), "id"), "groups")
         sizes = groups.groupBy("component").agg(F.count("*").alias("n"), F.sum("shingles").alias("size"))
         chunks = F.greatest(F.ceil(F.col("n") / CHUNK_TEXTS), F.ceil(F.col("size") / CHUNK_SHINGLES), F.lit(1))
         members = lookup(groups, sizes, "component", "n").withColumn("parts", F.least(chunks, "n"))
@@ -172,7 +195,7 @@ def near_duplicate_texts(
         # rows one is compared; the others are counted as its copies.
         members = members.join(texts.hint("merge"), "id").dropDuplicates(["id"])
         compared = in_chunk_pairs(members, F.col("parts"), "id").select(
-            "component", "left_chunk", "right_chunk", "chunk", "id", "copies", "text"
+            "component", "left_chunk", "right_chunk", "chunk", "id", "copies", "signature", "text"
         )
         found = compared.groupBy("component", "left_chunk", "right_chunk").applyInPandas(
             _verified(threshold, tolerance), "head long, links long, root long"
@@ -181,10 +204,14 @@ def near_duplicate_texts(
         return write_stage(report.withColumnRenamed("id", "doc_id"), "near-duplicate-texts")
 
 
-def _groups(near: DataFrame, classes: DataFrame, stages: StageTables) -> DataFrame:
-    """The provisional groups: classes connected by shared bands."""
-    groups = connected_components(near.select(F.col("id").alias("src"), F.col("first").alias("dst")), stages)
-    return groups.join(classes.select(F.col("head").alias("id"), "copies", "shingles"), "id")
+def _sharing_bands(banded: DataFrame, stages: StageTables) -> DataFrame:
+    """The rows of ``banded`` (``id``, ``band``) whose band others have too, with their number ``n``.
+
+    Of several bands with the same texts, as a pair of copies has, one is enough."""
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"members_{seed}") for seed in (1, 2)]
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), *members).where("n > 1")
+    shared = shared.groupBy("n", "members_1", "members_2").agg(F.min("band").alias("band")).select("band", "n")
+    return lookup(banded, stages.write(shared, "shared-bands"), "band", "n").where("n is not null")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
