@@ -44,9 +44,9 @@ def mistyped_pairs(names: DataFrame) -> DataFrame:
     small comparisons and no large one.
     """
     shared = names.groupBy("name").agg(F.min("nif").alias("low"), F.max("nif").alias("high")).where("low < high")
-    forms = names.join(shared.select("name"), "name").select("name", "nif", F.explode(shortened(F.col("nif"))).alias("form"))
+    forms = names.join(shared.select("name").hint("merge"), "name").select("name", "nif", F.explode(shortened(F.col("nif"))).alias("form"))
     left, right = forms.withColumnRenamed("nif", "src"), forms.withColumnRenamed("nif", "dst")
-    pairs = left.join(right, ["name", "form"]).where("src < dst").select("src", "dst").distinct()
+    pairs = left.join(right.hint("merge"), ["name", "form"]).where("src < dst").select("src", "dst").distinct()
     return pairs.where(one_slip(F.col("src"), F.col("dst")))
 
 
@@ -70,12 +70,12 @@ def company_identity_groups(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) ->
         totals = spellings.groupBy("nif").agg(F.sum("awards").alias("awards"), F.sum("total").cast("double").alias("total"))
         names = spellings.select("nif", letters_and_digits("adjudicatario").alias("name")).where("name != ''").distinct()
         groups = connected_components(mistyped_pairs(names), stages)
-        members = totals.join(groups.withColumnRenamed("id", "nif"), "nif", "left")
+        members = totals.join(groups.withColumnRenamed("id", "nif").hint("merge"), "nif", "left")
         members = stages.write(members.withColumn("component", F.coalesce("component", "nif")), "companies")
         companies = members.groupBy("component").agg(
             F.min(F.struct((-F.col("awards")).alias("rank"), "nif"))["nif"].alias("company_nif"), F.count("*").alias("group_size")
         )
-        found = members.join(companies, "component").select(
+        found = members.join(companies.hint("merge"), "component").select(
             F.col("nif").alias(NIF), "company_nif", "group_size", "awards", F.col("total").alias("importe_total")
         )
         return write_stage(found, "company-identity-groups")
