@@ -79,17 +79,16 @@ def _grams(text: Column, width: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
-def company_search_index(all_companies: DataFrame, max_gram: int = 3) -> DataFrame:
-    """Inverted index of the company table: ``gram`` -> tax id.
+def company_search_index(companies: DataFrame, column: str, max_gram: int = 3) -> DataFrame:
+    """Inverted index of a text column: ``gram`` -> text in lower case.
 
-    Every substring of 1..``max_gram`` characters of the lower-case name and tax id is a
-    gram. Terms are matched against the companies sharing one gram, so a search never
-    compares every term with every company.
+    Every substring of 1..``max_gram`` characters is a gram. Terms are matched against the texts
+    sharing one gram, so a search never compares every term with every company, and a text
+    that many companies share is compared once.
     """
-    none = F.array().cast("array<string>")
-    texts = (F.lower(F.col(NAME)), F.lower(F.col(NIF)))
-    grams = [F.coalesce(_grams(text, w), none) for text in texts for w in range(1, max_gram + 1)]
-    return all_companies.select(F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"), NIF)
+    texts = companies.select(F.lower(column).alias("text")).where("text is not null").distinct()
+    grams = [_grams(F.col("text"), w) for w in range(1, max_gram + 1)]
+    return texts.select(F.explode(F.array_distinct(F.flatten(F.array(*grams)))).alias("gram"), "text")
 
 
 def _best_by_least_length(all_companies: DataFrame, k: int) -> DataFrame:
@@ -122,9 +121,8 @@ def searched_companies(
     term = F.col("search_term")
     searches = requests_for(page_requests, "search").select("request_id", "search_term")
     low = F.lower(term)
-    longest = F.array_max(
-        F.transform(F.split(low, "[%_]"), lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))
-    ).getField("s")
+    parts = F.split(low, "[%_]")
+    longest = F.array_max(F.transform(parts, lambda s: F.struct(F.length(s).alias("n"), s.alias("s")))).getField("s")
     terms = (
         searches.where(term.isNotNull() & (unicode_trim(term) != F.lit("")))
         .select("search_term")
@@ -133,21 +131,42 @@ def searched_companies(
             "search_term",
             _like_literal(low).alias("_pattern"),
             F.left(longest, F.lit(max_gram)).alias("gram"),
+            parts[0].alias("start"),
             F.length(F.replace(low, F.lit("%"), F.lit(""))).alias("least_length"),
         )
     )
-    found = ["search_term", "_pattern", F.col(NIF).alias("_nif")]
-    by_gram = terms.where("gram != ''").join(company_search_index(all_companies, max_gram), "gram").select(*found)
-    by_length = (
-        terms.where("gram = ''").join(_best_by_least_length(all_companies, k), "least_length").select(*found)
-    )
-    candidates = by_gram.unionByName(by_length).join(all_companies, F.col("_nif").eqNullSafe(F.col(NIF)))
-    pattern = F.col("_pattern")
-    matches = candidates.where(
-        F.like(F.lower(F.col(NAME)), F.concat(F.lit("%"), pattern, F.lit("%")))
-        | F.like(F.lower(F.col(NIF)), F.concat(pattern, F.lit("%")))
-    )
-    best = top_k_per_group(matches, ["search_term"], _search_order(), k, "rank")
+
+    shown = [NAME, NIF, AMOUNT, COUNT]
+
+    def best_of(found: DataFrame) -> DataFrame:
+        """The first companies of each term; no others can be among the term's first of all kinds."""
+        return top_k_per_group(found.select("search_term", *shown), ["search_term"], _search_order(), k, "_place").drop("_place")
+
+    # Indexes are many times larger than the table they come from: they are merged, never sent whole.
+    pattern, by_gram = F.col("_pattern"), terms.where("gram != ''")
+    companies = all_companies.select(*shown)
+    named = top_k_per_group(companies.withColumn("text", F.lower(NAME)).where("text is not null"), ["text"], _search_order(), k, "_place")
+    names = by_gram.join(company_search_index(all_companies, NAME, max_gram).hint("merge"), "gram")
+    names = names.where(F.like(F.col("text"), F.concat(F.lit("%"), pattern, F.lit("%"))))
+    by_name = best_of(names.join(named.hint("merge"), "text"))
+
+    # A tax id starts with the term's text before its first wildcard, if there is any.
+    nif = F.lower(NIF)
+    starts = companies.where(F.length(nif) > 0).select(*shown, F.explode(F.sequence(F.lit(1), F.length(nif))).alias("n"))
+    starts = starts.select(*shown, F.left(nif, F.col("n")).alias("start"))
+    is_match = F.like(nif, F.concat(pattern, F.lit("%")))
+    by_start = best_of(terms.where("start != ''").join(starts.hint("merge"), "start").where(is_match))
+    open_start = by_gram.where("start = ''").join(company_search_index(all_companies, NIF, max_gram).hint("merge"), "gram")
+    open_start = open_start.where(F.like(F.col("text"), F.concat(pattern, F.lit("%"))))
+    by_middle = best_of(open_start.join(companies.withColumn("text", nif).hint("merge"), "text"))
+
+    by_length = terms.where("gram = ''").join(_best_by_least_length(all_companies, k).hint("merge"), "least_length")
+    by_length = by_length.select("search_term", "_pattern", F.col(NIF).alias("_nif"))
+    by_length = by_length.join(companies.hint("merge"), F.col("_nif").eqNullSafe(F.col(NIF)))
+    by_length = best_of(by_length.where(F.like(F.lower(NAME), F.concat(F.lit("%"), pattern, F.lit("%"))) | is_match))
+
+    found = by_name.unionByName(by_start).unionByName(by_middle).unionByName(by_length).distinct()
+    best = top_k_per_group(found, ["search_term"], _search_order(), k, "rank")
     return searches.join(best, ["search_term"], "inner").select(
         "request_id",
         F.col("rank").cast("int").alias("rank"),

@@ -85,3 +85,13 @@ def test_breakdown_shares(spark):
     want = {(1, *k): v for k, v in everything.items()}
     want |= {(i, *k): v for i in (2, 6) for k, v in by_type.items()}
     assert got == want
+
+
+def test_search_never_sends_an_index_to_every_executor(spark, tmp_path):
+    columns = "adjudicatario string, nif_del_adjudicatario string, importe_total double, numero_contratos long"
+    spark.createDataFrame(COMPANIES, columns).write.parquet(f"{tmp_path}/companies")
+    requests = spark.createDataFrame([(1, "search", "obras")], "request_id long, page string, search_term string")
+    found = reports.searched_companies(spark.read.parquet(f"{tmp_path}/companies"), requests)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Only the logged requests may be sent, and the ten best companies of a term.
+    assert "SortMergeJoin" in plan and plan.count("BroadcastHashJoin") <= 1
