@@ -26,6 +26,8 @@ from procurelake.sources.tables import FILE_COL
 OPEN_PROCEDURES = ("Abierto", "Abierto simplificado", "Abierto simplificado sumario", "Restringido")
 # Months a spending level lasts at least, and the share of the squared deviations left by a real shift.
 LEAST_MONTHS, LEFT_OVER = 6, Fraction(60, 100)
+# Winners of a contract up to which all pairs of them are listed.
+LISTED_WINNERS = 256
 
 
 def single_offer_tenders(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE, procedures: Sequence[str] = OPEN_PROCEDURES) -> DataFrame:
@@ -118,35 +120,65 @@ def authority_spending_shifts(raw: DataFrame, export_files: DataFrame, min_date:
     )
 
 
-def frequent_pairs(wins: DataFrame, least: int, ratio: float, stages: StageTables) -> DataFrame:
+def frequent_pairs(wins: DataFrame, least: int, ratio: float, stages: StageTables, listed: int = LISTED_WINNERS) -> DataFrame:
     """Pairs of companies that share at least ``least`` contracts and ``ratio`` times what chance gives.
 
     ``wins`` has one row per ``contract`` and winning ``nif``, for contracts of several companies.
 
-    Two companies with ``least`` contracts in common still share one if each leaves out its
-    ``least - 1`` largest. Pairs are therefore only formed within the others, never within the contract
-    that everybody won, and pairs whose smaller company could not reach the ratio are dropped
-    before their common contracts are counted, from the smaller company's side.
+    The pairs of a contract with up to ``listed`` winners are listed and counted, so they grow with
+    the wins. Contracts with more winners are counted by :func:`crowded_pairs`.
     """
     sizes = wins.groupBy("contract").agg(F.count("*").alias("size"))
     total = sizes.agg(F.sum("size").alias("t"), F.sum(F.col("size") * (F.col("size") - 1)).alias("p")).first()
     by_chance = total["p"] / total["t"] ** 2 if total["t"] else 0.0
-    won = wins.groupBy("nif").agg(F.count("*").alias("won")).where(F.col("won") >= least)
-    busy = stages.write(wins.join(won, "nif").join(sizes, "contract"), "busy-companies")
-    rare = busy
+    won = stages.write(wins.groupBy("nif").agg(F.count("*").alias("won")).where(F.col("won") >= least), "busy-companies")
+    busy = stages.write(wins.join(won.hint("merge"), "nif").join(sizes.hint("merge"), "contract"), "busy-wins")
+
+    # The lists become many more pairs than their bytes tell, so they are spread by number.
+    width = int(wins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = busy.where(F.col("size") <= listed).select("contract", "nif").repartition(width, "contract")
+    winners = few.groupBy("contract").agg(F.sort_array(F.collect_list("nif")).alias("winners"))
+    firsts = winners.select("winners", F.posexplode("winners").alias("place", "nif_a"))
+    later = F.slice("winners", F.col("place") + 2, F.size("winners"))
+    counted = firsts.select("nif_a", F.explode(later).alias("nif_b")).groupBy("nif_a", "nif_b").agg(F.count("*").alias("shared"))
+    crowded = busy.where(F.col("size") > listed)
+    if not crowded.isEmpty():
+        counted = crowded_pairs(counted, busy, crowded, least, stages)
+
+    side = lambda name: won.select(F.col("nif").alias(f"nif_{name}"), F.col("won").alias(f"won_{name}")).hint("merge")
+    found = counted.where(F.col("shared") >= least).join(side("a"), "nif_a").join(side("b"), "nif_b")
+    found = found.withColumn("expected", F.col("won_a") * F.col("won_b") * F.lit(by_chance))
+    return found.where(F.col("shared") >= ratio * F.col("expected")).select("nif_a", "nif_b", "shared", "expected")
+
+
+def crowded_pairs(counted: DataFrame, busy: DataFrame, crowded: DataFrame, least: int, stages: StageTables) -> DataFrame:
+    """Add the contracts of ``crowded`` to the ``shared`` contracts ``counted`` of each pair.
+
+    Two companies with ``least`` contracts in common still share one if each leaves out its
+    ``least - 1`` largest. Pairs that are not counted yet are therefore only formed within the others,
+    never within the contract that everybody won. Common contracts are looked up from the side of
+    the company with fewer of them.
+    """
+    rare = crowded.select("contract", "nif")
     if least > 1:
         largest = top_k_per_group(busy, ["nif"], [F.desc("size"), F.desc("contract")], least - 1, "place")
-        rare = busy.join(largest.select("nif", "contract"), ["nif", "contract"], "left_anti")
-    side = lambda name: rare.select("contract", F.col("nif").alias(f"nif_{name}"), F.col("won").alias(f"won_{name}"))
-    expected = F.col("won_a") * F.col("won_b") * F.lit(by_chance)
-    pairs = side("a").join(side("b"), "contract").where("nif_a < nif_b").drop("contract").distinct().withColumn("expected", expected)
-    pairs = pairs.where(F.least("won_a", "won_b") >= ratio * F.col("expected"))
-    a_is_smaller = F.col("won_a") <= F.col("won_b")
-    pairs = pairs.withColumns({"fewer": F.when(a_is_smaller, F.col("nif_a")).otherwise(F.col("nif_b")), "more": F.when(a_is_smaller, F.col("nif_b")).otherwise(F.col("nif_a"))})
-    held = busy.select("contract", "nif")
-    shared = pairs.join(held.withColumnRenamed("nif", "fewer"), "fewer").join(held.withColumnRenamed("nif", "more"), ["more", "contract"])
-    counted = shared.groupBy("nif_a", "nif_b", "expected").agg(F.count("*").alias("shared"))
-    return counted.where((F.col("shared") >= least) & (F.col("shared") >= ratio * F.col("expected"))).select("nif_a", "nif_b", "shared", "expected")
+        rare = rare.join(largest.select("nif", "contract").hint("merge"), ["nif", "contract"], "left_anti")
+    side = lambda name: rare.select("contract", F.col("nif").alias(f"nif_{name}"))
+    new = side("a").join(side("b").hint("merge"), "contract").where("nif_a < nif_b").select("nif_a", "nif_b", F.lit(0).alias("shared"))
+    pairs = stages.write(counted.unionByName(new).groupBy("nif_a", "nif_b").agg(F.sum("shared").alias("shared")), "pairs")
+
+    held = crowded.groupBy("nif").agg(F.count("*").alias("held"))
+    of = lambda name: held.select(F.col("nif").alias(f"nif_{name}"), F.col("held").alias(f"held_{name}")).hint("merge")
+    a_is_smaller = F.col("held_a") <= F.col("held_b")
+    both = pairs.join(of("a"), "nif_a").join(of("b"), "nif_b").select(
+        "nif_a",
+        "nif_b",
+        F.when(a_is_smaller, F.col("nif_a")).otherwise(F.col("nif_b")).alias("fewer"),
+        F.when(a_is_smaller, F.col("nif_b")).otherwise(F.col("nif_a")).alias("more"),
+    )
+    by = lambda name: crowded.select("contract", F.col("nif").alias(name)).hint("merge")
+    common = both.join(by("fewer"), "fewer").join(by("more"), ["more", "contract"]).select("nif_a", "nif_b", F.lit(1).alias("shared"))
+    return pairs.unionByName(common).groupBy("nif_a", "nif_b").agg(F.sum("shared").alias("shared"))
 
 
 def companies_winning_together(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE, min_shared: int = 5, min_ratio: float = 3.0) -> DataFrame:
@@ -164,5 +196,5 @@ def companies_winning_together(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE,
         per_file = stages.write(awards.select(*LOT_KEYS, FILE_COL, F.col(nif).alias("nif")).distinct(), "contract-winners")
         wins = stages.write(of_last_file(per_file).select(row_digest(*LOT_KEYS).alias("contract"), "nif"), "wins")
         several = wins.groupBy("contract").count().where("count > 1")
-        wins = stages.write(wins.join(several, "contract", "left_semi"), "shared-contracts")
+        wins = stages.write(wins.join(several.hint("merge"), "contract", "left_semi"), "shared-contracts")
         return write_stage(frequent_pairs(wins, min_shared, min_ratio, stages), "winning-pairs")

@@ -102,6 +102,28 @@ def test_frequent_pairs_equal_comparing_all(spark, least, ratio):
     assert len(got) == len(set(got)) and set(got) == plain_pairs(contracts, least, ratio)
 
 
+@pytest.mark.parametrize("least, ratio, listed", [(1, 0.0, 3), (2, 1.0, 3), (3, 1.5, 5), (5, 0.5, 2)])
+def test_frequent_pairs_with_crowded_contracts(spark, least, ratio, listed):
+    rng = random.Random(listed)
+    names = [f"n{i:02}" for i in range(25)]
+    contracts = {k: set(rng.sample(names[k % 2 * 12 :][:13], rng.randint(2, 8))) for k in range(50)}
+    contracts |= {k: set(names) for k in range(50, 53)}
+    wins = spark.createDataFrame([(k, n) for k, c in contracts.items() for n in c], "contract int, nif string")
+    with StageTables(spark) as stages:
+        got = [(r[0], r[1], r[2], round(r[3], 5)) for r in markets.frequent_pairs(wins, least, ratio, stages, listed).collect()]
+    assert len(got) == len(set(got)) and set(got) == {(*r[:3], round(r[3], 5)) for r in plain_pairs(contracts, least, ratio)} != set()
+
+
+def test_frequent_pairs_count_small_contracts_where_they_are_listed(spark, tmp_path):
+    # Two companies in 400 small contracts: looking their common contracts up again would read each win once more per pair.
+    wins = spark.createDataFrame([(k, n) for k in range(400) for n in ("a", "b")], "contract int, nif string")
+    with StageTables(spark) as stages:
+        found = markets.frequent_pairs(wins, 5, 1.0, stages)
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("a", "b", 400, 200.0)]
+    assert not [line for line in plan.splitlines() if "Join" in line and "contract" in line]
+
+
 def test_companies_winning_together(spark):
     rows, n = [], 0
     for title, winners in [("one", "ABB"), ("two", "AB"), ("three", "CD"), ("four", "A"), ("five", ["A", None, ""])]:
