@@ -110,8 +110,10 @@ def test_frequent_pairs_with_crowded_contracts(spark, least, ratio, listed):
     contracts |= {k: set(names) for k in range(50, 53)}
     wins = spark.createDataFrame([(k, n) for k, c in contracts.items() for n in c], "contract int, nif string")
     with StageTables(spark) as stages:
-        got = [(r[0], r[1], r[2], round(r[3], 5)) for r in markets.frequent_pairs(wins, least, ratio, stages, listed).collect()]
-    assert len(got) == len(set(got)) and set(got) == {(*r[:3], round(r[3], 5)) for r in plain_pairs(contracts, least, ratio)} != set()
+        got = [tuple(r) for r in markets.frequent_pairs(wins, least, ratio, stages, listed).collect()]
+    plain = {r[:3]: r[3] for r in plain_pairs(contracts, least, ratio)}
+    assert plain and len(got) == len(plain)
+    assert {r[:3]: r[3] for r in got} == pytest.approx(plain, abs=1e-8)
 
 
 def test_frequent_pairs_count_small_contracts_where_they_are_listed(spark, tmp_path):
