@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.functions.cleanse import row_digest
+from procurelake.operators.packing import repartition_texts
 from procurelake.session import write_stage
 
 # Ordinals per chunk. A task then sorts and scans at most this many records of one file
@@ -186,7 +187,7 @@ def number_within_keys(
     key = "_nk_key"
     base = df.withColumn(key, row_digest(*keys))
     local = Window.partitionBy(key, *split_cols).orderBy(order_col)
-    out = base.withColumn("_nk_local", F.row_number().over(local))
+    out = repartition_texts(base, [key, *split_cols]).withColumn("_nk_local", F.row_number().over(local))
 
     counts = base.groupBy(key, *split_cols).agg(F.count(F.lit(1)).alias("_nk_n"))
     earlier = Window.partitionBy(key).orderBy(*split_cols).rowsBetween(_UNBOUNDED, -1)

@@ -18,6 +18,8 @@ in another file are kept in both files, as the data says.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +38,9 @@ from procurelake.functions.cleanse import (
     unicode_trim,
 )
 from procurelake.operators.ordered import DEFAULT_CHUNK_ROWS, chunk_of, fill_down_groups, number_within_keys
+from procurelake.operators.packing import repartition_texts
 from procurelake.session import write_stage
-from procurelake.sources.tables import FILE_COL, ORDINAL_COL
+from procurelake.sources.tables import FILE_COL, ORDINAL_COL, RAW_COLUMNS, RAW_DATA_COLUMNS
 
 DEFAULT_MIN_DATE = "2021-01-01"
 
@@ -65,6 +68,13 @@ FILLED_COLUMNS = [
     "fecha_del_contrato",
 ]
 
+# Raw columns behind the cleaned columns that have another name.
+RAW_SOURCES = {
+    "adjudicador_raiz": ["entidad_adjudicadora"],
+    "adjudicador": ["entidad_adjudicadora"],
+    "importe_total": AMOUNT_COLUMNS,
+}
+
 # Columns whose values identify one contract; lots are numbered within them.
 LOT_KEYS = ["no_expediente", "referencia", "titulo_del_contrato"]
 
@@ -111,6 +121,16 @@ REFINED_SCHEMA = (
 CHUNK_COL = "_chunk"
 
 
+# Raw columns that clean_text_columns reads.
+TEXT_SOURCES = [
+    "entidad_adjudicadora",
+    "tipo_de_contrato",
+    "nif_del_adjudicatario",
+    "adjudicatario",
+    "fecha_del_contrato",
+]
+
+
 def clean_text_columns(raw: DataFrame, *, all_matches: bool = False) -> dict:
     """Cleaned text columns of a record: authority levels, contract type, tax id, name, date."""
     return {
@@ -178,15 +198,24 @@ def fill_records(
     # stage is CPU-bound (text cleaning and windows), so its width follows the session's
     # shuffle partitions instead of being coalesced by bytes.
     width = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunked = raw.withColumn(CHUNK_COL, chunk_of(ORDINAL_COL, chunk_rows)).repartition(width, FILE_COL, CHUNK_COL)
+    raw = raw.select(*RAW_COLUMNS)
+    unread = []
+    if columns is not None:
+        read = {source for c in columns for source in RAW_SOURCES.get(c, [c])}
+        unread = [c for c in RAW_DATA_COLUMNS if c not in read and c != "titulo_del_contrato"]
+        if "titulo_del_contrato" not in read:
+            # Only whether a record has a title matters.
+            raw = raw.withColumn("titulo_del_contrato", F.when(F.col("titulo_del_contrato").isNotNull(), F.lit("")))
+    chunked = raw.drop(*unread).withColumn(CHUNK_COL, chunk_of(ORDINAL_COL, chunk_rows))
+    chunked = repartition_texts(chunked, [FILE_COL, CHUNK_COL], width)
+    chunked = chunked.withColumns({c: F.lit(None).cast("string") for c in unread})
     cleaned = clean_records(chunked, corrected=corrected, keep=(CHUNK_COL,))
     fill = FILLED_COLUMNS + ([_RAW_TYPE] if corrected else [])
     if columns is not None:
         wanted = [_RAW_TYPE if corrected and c == "tipo_de_contrato" else c for c in columns]
         fill = [c for c in fill if c in wanted]
         if "titulo_del_contrato" not in wanted:
-            marker = F.when(F.col("titulo_del_contrato").isNotNull(), F.lit("")).alias("titulo_del_contrato")
-            wanted = [marker, *wanted]
+            wanted = ["titulo_del_contrato", *wanted]
         cleaned = cleaned.select(FILE_COL, ORDINAL_COL, CHUNK_COL, *wanted)
     filled = fill_down_groups(
         cleaned,
@@ -203,25 +232,35 @@ def fill_records(
     return filled
 
 
-def finish_awards(filled: DataFrame) -> DataFrame:
-    """Number lots across files, recode contract types and derive the surrogate key.
+def number_lots(filled: DataFrame) -> DataFrame:
+    """Number the records of each contract key across files, as ``lote``.
 
     Lots must see every record of a contract key, so ``filled`` must hold all records of
     the keys it contains.
     """
-    with_lots = number_within_keys(
+    return number_within_keys(
         filled,
         LOT_KEYS,
         split_cols=[FILE_COL, CHUNK_COL],
         order_col=ORDINAL_COL,
         out_col="lote",
     )
+
+
+def award_key() -> F.Column:
+    """The surrogate key of an award whose lot is numbered."""
+    return surrogate_key(*LOT_KEYS, "nif_del_adjudicatario", "lote")
+
+
+def finish_awards(filled: DataFrame) -> DataFrame:
+    """Number lots (see :func:`number_lots`), recode contract types and derive the surrogate key."""
+    with_lots = number_lots(filled)
     mapped = map_contract_type("tipo_de_contrato")
     return with_lots.withColumns(
         {
             "tipo_de_contrato_normalized": mapped,
             "tipo_de_contrato": mapped,
-            "contract_id": surrogate_key(*LOT_KEYS, "nif_del_adjudicatario", "lote"),
+            "contract_id": award_key(),
         }
     )
 
@@ -265,20 +304,37 @@ SUMMARY_COLUMNS = [
 ]
 
 
-def refine_for_summaries(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
-    """The awards of :func:`refine_contracts` in :data:`SUMMARY_COLUMNS` only.
+def refine_for_summaries(
+    raw: DataFrame, min_date: str = DEFAULT_MIN_DATE, columns: Sequence[str] = tuple(SUMMARY_COLUMNS)
+) -> DataFrame:
+    """The awards of :func:`refine_contracts` in ``columns`` only, some of :data:`SUMMARY_COLUMNS`.
+
+    Only these columns are cleaned, and the date and total that decide which awards are kept.
 
     Lots and keys decide no row and no summary, so they are not computed. The table is written
     once to the checkpoint folder, for the summaries that read it more than once.
     """
-    awards = fill_records(raw, columns=SUMMARY_COLUMNS).where(kept(min_date))
-    awards = awards.withColumn("tipo_de_contrato", map_contract_type("tipo_de_contrato"))
+    needed = [c for c in SUMMARY_COLUMNS if c in columns or c in ("fecha_del_contrato", "importe_total")]
+    awards = fill_records(raw, columns=needed).where(kept(min_date))
+    if "tipo_de_contrato" in needed:
+        awards = awards.withColumn("tipo_de_contrato", map_contract_type("tipo_de_contrato"))
     return write_stage(
-        awards.select(*[F.col(c).cast("double").alias(c) if c in MONEY_COLUMNS else F.col(c) for c in SUMMARY_COLUMNS]),
+        awards.select(*[F.col(c).cast("double").alias(c) if c in MONEY_COLUMNS else F.col(c) for c in columns]),
         "summary-awards",
     )
 
 
+def refine_dates(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -> DataFrame:
+    """The ``contract_id`` and date of the awards of :func:`refine_contracts`.
+
+    Only what numbers the lots, makes the key and decides which awards are kept is cleaned. The
+    table is written once to the checkpoint folder.
+    """
+    filled = fill_records(raw, columns=[*LOT_KEYS, "fecha_del_contrato", "nif_del_adjudicatario", "importe_total"])
+    awards = number_lots(filled).where(kept(min_date))
+    return write_stage(awards.select(award_key().alias("contract_id"), "fecha_del_contrato"), "award-dates")
+
+
 def refine_contracts(
     raw: DataFrame,
     min_date: str = DEFAULT_MIN_DATE,
@@ -363,14 +419,18 @@ def repeated_contract_exports(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE)
 
 
 def distinct_records(raw: DataFrame) -> DataFrame:
-    """One row per (filename, row_number); repeat landings are identical copies."""
-    return raw.dropDuplicates([FILE_COL, ORDINAL_COL])
+    """One row per (filename, row_number); repeat landings are identical copies.
+
+    Records are brought together first. Spark would otherwise look for copies in each piece of the
+    input too, and sort it whole in memory for that.
+    """
+    return repartition_texts(raw, [FILE_COL, ORDINAL_COL]).dropDuplicates([FILE_COL, ORDINAL_COL])
 
 
 def parse_export_text(raw: DataFrame) -> DataFrame:
     """Each distinct record's cleaned authority levels, type, tax id, name and date."""
     text = clean_text_columns(raw)
-    return distinct_records(raw).select(
+    return distinct_records(raw.select(FILE_COL, ORDINAL_COL, *TEXT_SOURCES)).select(
         FILE_COL,
         ORDINAL_COL,
         *[
@@ -389,7 +449,9 @@ def parse_export_text(raw: DataFrame) -> DataFrame:
 
 def parse_export_amounts(raw: DataFrame) -> DataFrame:
     """Each distinct record's money and offer count as numbers, with the award total."""
-    cleaned = clean_records(distinct_records(raw))
+    read = ["presupuesto_de_licitacion", "no_de_ofertas", *AMOUNT_COLUMNS]
+    unread = {c: F.lit(None).cast("string") for c in RAW_DATA_COLUMNS if c not in read}
+    cleaned = clean_records(distinct_records(raw.select(FILE_COL, ORDINAL_COL, *read)).withColumns(unread))
     return cleaned.select(
         FILE_COL,
         ORDINAL_COL,
