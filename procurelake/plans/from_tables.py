@@ -38,6 +38,9 @@ MIN_DATE = refine.DEFAULT_MIN_DATE
 AS_OF = None  # the current time
 SAMPLE_SEED = 42
 
+# What daily summaries read of an award.
+DAILY_COLUMNS = [marts.DATE, marts.PUB, marts.TYPE, marts.AMOUNT]
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared working folder: the session's checkpoint folder (see
@@ -54,8 +57,8 @@ def _refined(spark: SparkSession, root: str, min_date: str = MIN_DATE) -> DataFr
     return refine.refine_contracts(export_rows(spark, root), min_date)
 
 
-def _awards(spark: SparkSession, root: str) -> DataFrame:
-    return refine.refine_for_summaries(export_rows(spark, root), MIN_DATE)
+def _awards(spark: SparkSession, root: str, columns: list[str] = refine.SUMMARY_COLUMNS) -> DataFrame:
+    return refine.refine_for_summaries(export_rows(spark, root), MIN_DATE, columns)
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -66,7 +69,7 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def _by_date(spark: SparkSession, root: str) -> DataFrame:
-    return marts.contracts_by_date(_awards(spark, root), AS_OF)
+    return marts.contracts_by_date(_awards(spark, root, DAILY_COLUMNS), AS_OF)
 
 
 def _dims(spark: SparkSession, root: str) -> DataFrame:
@@ -214,7 +217,7 @@ def contracts_by_date(spark: SparkSession, root: str) -> DataFrame:
 
 def contracts_by_date_unshifted(spark: SparkSession, root: str) -> DataFrame:
     """Daily summary on true dates, before now."""
-    return marts.contracts_by_date(_awards(spark, root), AS_OF, shift=0)
+    return marts.contracts_by_date(_awards(spark, root, DAILY_COLUMNS), AS_OF, shift=0)
 
 
 def dims_per_company(spark: SparkSession, root: str) -> DataFrame:
