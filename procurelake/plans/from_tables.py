@@ -379,7 +379,7 @@ def answer_statistics_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def award_size_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Companies and median award of every logged statistics request, from stored daily sketches."""
-    profiles = _written(statistics.daily_award_profiles(_awards(spark, root), AS_OF), "award-profiles")
+    profiles = _written(statistics.daily_award_profiles(_awards(spark, root, [*DAILY_COLUMNS, marts.NIF]), AS_OF), "award-profiles")
     return statistics.award_size_profiles(profiles, statistics_requests(spark, root))
 
 
