@@ -420,7 +420,7 @@ pub_type_amount_daily = _series("day", "tipo_de_publicacion", "amount")
 
 def assign_export_periods(spark: SparkSession, root: str) -> DataFrame:
     """Month, week part and day of every award."""
-    return exports.assign_export_periods(_refined(spark, root))
+    return exports.assign_export_periods(refine.refine_dates(export_rows(spark, root), MIN_DATE))
 
 
 def capped_exports(spark: SparkSession, root: str) -> DataFrame:
