@@ -14,6 +14,7 @@ from procurelake.operators.ordered import (
     chunk_of,
     fill_down_groups,
     number_rows_by_file,
+    number_runs,
     number_within_keys,
 )
 
@@ -25,6 +26,7 @@ __all__ = [
     "filter_facets",
     "in_list",
     "number_rows_by_file",
+    "number_runs",
     "number_within_keys",
     "pick_by",
     "sample_n",

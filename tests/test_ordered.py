@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from procurelake.operators.ordered import fill_down_groups, number_rows_by_file, number_within_keys
+from procurelake.operators import ordered
+from procurelake.operators.ordered import fill_down_groups, number_rows_by_file, number_runs, number_within_keys
 
 
 def make_records(seed: int, files: int = 4, max_rows: int = 40):
@@ -87,6 +88,21 @@ def test_number_within_keys_matches_row_number(spark, split_rows):
     assert got == expected
 
 
+@pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
+@pytest.mark.parametrize("bits", [64, 1 << 25])
+def test_number_runs_numbers_filled_keys_across_files(spark, monkeypatch, chunk_rows, bits):
+    monkeypatch.setattr(ordered, "_RUN_BITS", bits)  # with few bits, runs share them
+    rows = make_records(11, files=6)
+    df = spark.createDataFrame(rows, "f string, n long, m string, a string, b int").withColumn("text", F.repeat("a", "n"))
+    filled = fill_down_groups(df, "f", "n", "m", ["b", "a"], chunk_rows=chunk_rows, run_keys=["a", "b"])
+    numbered = number_runs(filled, ["a", "b"], "f", "lot")
+    assert sorted(numbered.columns) == ["a", "b", "f", "lot", "m", "n", "text"]
+    expected, seen = {}, {}
+    for place, (_, *key) in sorted(brute_fill(rows).items()):
+        seen[tuple(key)] = expected[place] = seen.get(tuple(key), 0) + 1
+    assert sorted((r.f, r.n, r.lot) for r in numbered.collect()) == sorted((*k, v) for k, v in expected.items())
+
+
 def test_number_rows_by_file_from_scan_ids(spark):
     df = spark.createDataFrame([("a", 10), ("a", 11), ("a", 12), ("b", 40), ("b", 41)], "f string, sid long")
     got = sorted((r.f, r.sid, r.n) for r in number_rows_by_file(df, "f", "n", "sid").collect())
