@@ -107,3 +107,25 @@ def test_number_rows_by_file_from_scan_ids(spark):
     df = spark.createDataFrame([("a", 10), ("a", 11), ("a", 12), ("b", 40), ("b", 41)], "f string, sid long")
     got = sorted((r.f, r.sid, r.n) for r in number_rows_by_file(df, "f", "n", "sid").collect())
     assert got == [("a", 10, 1), ("a", 11, 2), ("a", 12, 3), ("b", 40, 1), ("b", 41, 2)]
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Joins are planned as for tables too large to be sent to every task."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_numbering_by_file_shuffles_no_records(spark, large_tables, capsys):
+    scanned = spark.range(10).select((F.col("id") % 2).cast("string").alias("file"), F.col("id").alias("scan_id"))
+    number_rows_by_file(scanned, "file", "n", "scan_id").explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_looking_for_files_of_several_chunks_shuffles_no_records(spark, large_tables, capsys):
+    df = spark.createDataFrame(make_records(1), "file string, n long, marker string, a string, b long")
+    fill_down_groups(df, "file", "n", "marker", ["a", "b"], chunk_rows=7).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
