@@ -131,8 +131,10 @@ def fill_down_groups(
     if materialize:
         out = write_stage(out, "filled-records")
 
-    # Only files spanning several chunks need anything from earlier chunks.
-    spanning = out.join(out.where(F.col(tmp_chunk) >= 1).select(file_col).distinct(), [file_col], "left_semi")
+    # Only files spanning several chunks need anything from earlier chunks. They are few, at most
+    # one per ``chunk_rows`` records, so their names go to the records and no record is shuffled.
+    long_files = F.broadcast(out.where(F.col(tmp_chunk) >= 1).select(file_col).distinct())
+    spanning = out.join(long_files, [file_col], "left_semi")
 
     # One row per chunk of such files: groups it opens and, for the last group in it, the
     # value filled so far (the filled value on the chunk's last record).
