@@ -31,6 +31,9 @@ def contract_history(raw: DataFrame, export_files: DataFrame) -> DataFrame:
         .agg(last.alias("last"), F.count_if(F.col("importe_total") != 0).alias("awards"), F.sum("importe_total").alias("importe_total"))
     )
     dated = per_file.join(export_files.select(FILE_COL, F.col("period_start").alias("valid_from")), FILE_COL)
+    # A contract has at most one row per file here. Brought together once, its rows need no further
+    # shuffle for the steps below.
+    dated = dated.repartition(*LOT_KEYS)
     # One state per contract and day: the windows below are bounded by the calendar.
     state = F.struct("last.*", "awards", "importe_total")
     states = dated.groupBy(*LOT_KEYS, "valid_from").agg(F.max_by(state, FILE_COL).alias("state"))
