@@ -51,14 +51,22 @@ def contract_budget_outcomes(raw: DataFrame, min_date: str = DEFAULT_MIN_DATE) -
     awards = titled_awards(
         raw, min_date, ["adjudicador", "presupuesto_de_licitacion", "nif_del_adjudicatario", "importe_de_adjudicacion"]
     )
-    # Companies are counted by grouping on them first: no task gathers a set of tax ids.
-    per_company = awards.groupBy(*LOT_KEYS, FILE_COL, "nif_del_adjudicatario").agg(
-        F.min("adjudicador").alias("adjudicador"),
+    # Grouped by authority too, records are added up as they are read; the smallest text of a group
+    # would need them sorted. A contract's sums, few by then, are brought together once for all later steps.
+    sums = awards.groupBy(*LOT_KEYS, FILE_COL, "nif_del_adjudicatario", "adjudicador").agg(
         F.max("presupuesto_de_licitacion").alias("budget"),
         F.count("*").alias("awards"),
         F.sum("importe_de_adjudicacion").alias("awarded"),
         F.sum("importe_total").alias("total"),
     )
+    # Companies are counted by grouping on them first: no task gathers a set of tax ids.
+    per_company = sums.repartition(*LOT_KEYS).groupBy(*LOT_KEYS, FILE_COL, "nif_del_adjudicatario").agg(
+        F.min("adjudicador").alias("adjudicador"),
+        F.max("budget").alias("budget"),
+        F.sum("awards").alias("awards"),
+        F.sum("awarded").alias("awarded"),
+        F.sum("total").alias("total"),
+    )
     per_file = per_company.groupBy(*LOT_KEYS, FILE_COL).agg(
         F.min("adjudicador").alias("adjudicador"),
         F.max("budget").alias("budget"),

@@ -133,3 +133,21 @@ def test_unread_values(spark):
         ("no_de_ofertas", "lost", "n/a", 1, 1),
         ("presupuesto_de_licitacion", "misread", "9.9", 3, 2),
     ]
+
+
+def test_budget_sums_of_a_contract_are_brought_together_once(spark, capsys):
+    raw = records(spark, ("a", 1, {"case": "1", "title": "Puente", "date": "5 de enero del 2023", "award": "5,00"}))
+    reviews.contract_budget_outcomes(raw).explain()
+    # Once by contract, file, company and authority, once by contract.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(no_expediente") == 2
+
+
+def test_budget_outcomes_count_a_company_of_two_authorities_once(spark):
+    cells = {"case": "1", "ref": "r", "title": "Puente", "date": "5 de enero del 2023", "nif": "B1"}
+    raw = records(
+        spark,
+        ("a", 1, cells | {"auth": "Y", "budget": "10,00", "award": "2,00"}),
+        ("a", 2, cells | {"auth": "X", "budget": "20,00", "award": "3,00"}),
+    )
+    got = [tuple(r)[3:8] for r in reviews.contract_budget_outcomes(raw).collect()]
+    assert got == [("X", 20.0, 2, 1, 5.0)]
